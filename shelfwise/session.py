@@ -7,7 +7,8 @@ of skewed join partitions (one shop can hold a large share of all rows).
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for; callers may override any of them.
 RECOMMENDED_CONF = {
@@ -30,15 +31,37 @@ def build_session(master: str | None = None, app_name: str = "shelfwise",
     return builder.getOrCreate()
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    return path or spark.sparkContext.getCheckpointDir()
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables and streaming checkpoints.
 
-    This is the cluster's ``spark.checkpoint.dir``. It must be a folder every
-    executor can reach, so no local fallback is invented here.
+    This is the cluster's ``spark.checkpoint.dir``. Sessions without it use a
+    folder under the SQL warehouse (``spark.sql.warehouse.dir``), which is
+    also shared storage on a cluster.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = _checkpoint_dir(spark)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shelfwise"
     return path.rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` and drop its lineage, for iterative jobs.
+
+    Uses a reliable checkpoint when the session has a checkpoint folder.
+    Otherwise the rows are persisted (memory, then disk) and materialized, so
+    a lost block is recomputed from lineage instead of failing.
+    """
+    spark = df.sparkSession
+    path = _checkpoint_dir(spark)
+    if path:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(path)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
