@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.parsing import quantity, whole_days
 from shelfwise.operators.cleaning import z
 from shelfwise.operators.measures import known_products, line_margin, product_sales, zsum
-from shelfwise.operators.ordering import positions, top_k
+from shelfwise.operators.ordering import positions, previous_in_order, top_k
 
 # ----------------------------------------------------------------- weeks
 
@@ -175,3 +175,39 @@ def top_customers(merged_with_customer: DataFrame, k: int = 10) -> DataFrame:
         zsum(z("line_total")).alias("revenue"), F.count(F.lit(1)).alias("lines"))
     return top_k(per, ["shop"], [F.desc("revenue"), F.asc("customer")], k).select(
         "shop", "rank", "customer", "revenue", "lines")
+
+
+# ----------------------------------------------------------------- prices
+
+
+def price_outliers(merged: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Lines priced more than ``factor`` times above or below the product's median.
+
+    The exact median per (shop, product) is a map-side mergeable aggregate
+    of value counts, so a popular product is not gathered in one task.
+    """
+    priced = known_products(merged).where(F.col("unit_price") > 0)
+    medians = priced.groupBy("shop", "product").agg(
+        F.median(F.col("unit_price").cast("double")).alias("median"))
+    price = F.col("unit_price").cast("double")
+    return (priced.join(medians, ["shop", "product"])
+            .where((price > F.col("median") * factor) | (price < F.col("median") / factor))
+            .select("shop", "row_id", "product", "unit_price", "median",
+                    (price / F.col("median")).alias("ratio")))
+
+
+def product_price_history(merged: DataFrame) -> DataFrame:
+    """Every change of a product's selling price within a shop, in time order.
+
+    The predecessor of each line comes from a distributed sort (see
+    :func:`previous_in_order`), so a best-selling product is not ordered in
+    a single task.
+    """
+    lines = known_products(merged).where(F.col("ts").isNotNull() & F.col("unit_price").isNotNull())
+    lines = lines.select("shop", "product", "row_id", "ts", "unit_price")
+    with_prev = previous_in_order(lines, ["shop", "product"], [F.asc("ts"), F.asc("row_id")],
+                                  ["unit_price"])
+    changed = F.col("previous_unit_price").isNull() | (F.col("unit_price") != F.col("previous_unit_price"))
+    return with_prev.where(changed).select(
+        "shop", "product", "row_id", "ts", "unit_price",
+        F.col("previous_unit_price").alias("previous_price"))

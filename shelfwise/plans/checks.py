@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import approx, exports, names, quality
+from shelfwise.operators import approx, exports, names, quality, sales
 from shelfwise.operators.cleaning import clean_sales
 from shelfwise.sources.tables import read_purchase_rows, read_sale_rows, read_stock_rows
 
@@ -65,3 +65,13 @@ def approx_chain_heavy_products(spark: SparkSession, root: str) -> DataFrame:
 def sample_sales_audit(spark: SparkSession, root: str) -> DataFrame:
     """A one-percent random sample of each shop's merged sales lines."""
     return approx.sample_lines(_merged(spark, root))
+
+
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Merged sales lines priced far from the product's median price in the shop."""
+    return sales.price_outliers(_merged(spark, root))
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a product's selling price within a shop, in time order."""
+    return sales.product_price_history(_merged(spark, root))
