@@ -8,7 +8,7 @@ DuckDB and compare with the Spark jobs.
 
 from __future__ import annotations
 
-from shelfwise.plans.cleaning_sql import ALL_CLEAN_CTES
+from shelfwise.plans.cleaning_sql import ALL_CLEAN_CTES, money_sql, quantity_sql, timestamp_sql
 
 W = ALL_CLEAN_CTES + ","
 
@@ -284,3 +284,76 @@ STALE_STOCK_REPORT_SQL = STALE_STOCK_SQL.replace(
     "SELECT source, rank, row_id, product, on_hand, last_sale, last_purchase, idle_days\nFROM r",
     "SELECT source, rank, product, on_hand, coalesce(strftime(last_sale, '%d/%m/%Y'), '—') AS last_sale,"
     " coalesce(strftime(last_purchase, '%d/%m/%Y'), '—') AS last_purchase, idle_days\nFROM r")
+
+_MERGED = """
+mg AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY shop, row_id
+                                                  ORDER BY exported_at DESC, source DESC) AS n
+                      FROM sales) WHERE n = 1)"""
+
+PRICE_OUTLIERS_SQL = W + _MERGED + """,
+p AS (SELECT * FROM mg WHERE product IS NOT NULL AND unit_price > 0),
+m AS (SELECT shop, product, median(CAST(unit_price AS DOUBLE)) AS median FROM p GROUP BY ALL)
+SELECT shop, row_id, product, unit_price, median, CAST(unit_price AS DOUBLE) / median AS ratio
+FROM p JOIN m USING (shop, product)
+WHERE CAST(unit_price AS DOUBLE) > 3 * median OR CAST(unit_price AS DOUBLE) < median / 3"""
+
+PRODUCT_PRICE_HISTORY_SQL = W + _MERGED + """,
+p AS (SELECT shop, product, row_id, ts, unit_price,
+             lag(unit_price) OVER (PARTITION BY shop, product ORDER BY ts, row_id) AS previous_price,
+             row_number() OVER (PARTITION BY shop, product ORDER BY ts, row_id) AS k
+      FROM mg WHERE product IS NOT NULL AND ts IS NOT NULL AND unit_price IS NOT NULL)
+SELECT shop, product, row_id, ts, unit_price, previous_price FROM p
+WHERE k = 1 OR unit_price <> previous_price"""
+
+_ISSUES = f"""
+WITH r AS (SELECT DISTINCT * FROM sale_rows),
+t AS (SELECT source, row_id, shop,
+             coalesce(trim(sold_on) <> '', false) AS has_date,
+             {timestamp_sql('sold_on')} AS ts, exported_at,
+             coalesce(trim(product) <> '', false) AS has_product,
+             coalesce(trim(qty) <> '', false) AS has_qty, {quantity_sql('qty')} AS q,
+             coalesce(trim(unit_price) <> '', false) AS has_price, {money_sql('unit_price')} AS price,
+             {money_sql('line_total')} AS total
+      FROM r),
+f AS (SELECT source, row_id, shop, list_filter([
+        CASE WHEN NOT has_date THEN 'no_date' END,
+        CASE WHEN has_date AND ts IS NULL THEN 'bad_date' END,
+        CASE WHEN ts > exported_at THEN 'future_date' END,
+        CASE WHEN NOT has_product THEN 'no_product' END,
+        CASE WHEN has_qty AND q IS NULL THEN 'bad_qty' END,
+        CASE WHEN has_price AND price IS NULL THEN 'bad_price' END,
+        CASE WHEN abs(total - price * coalesce(q, 0)) > 0.01 THEN 'total_mismatch' END], lambda x: x IS NOT NULL)
+        AS issues
+      FROM t)"""
+
+SALE_ROW_ISSUES_SQL = _ISSUES + "\nSELECT source, row_id, shop, issues FROM f WHERE len(issues) > 0"
+
+SOURCE_QUALITY_SUMMARY_SQL = _ISSUES + """
+SELECT source, count(*) AS lines,
+       count(*) FILTER (WHERE list_contains(issues, 'no_date')) AS no_date,
+       count(*) FILTER (WHERE list_contains(issues, 'bad_date')) AS bad_date,
+       count(*) FILTER (WHERE list_contains(issues, 'future_date')) AS future_date,
+       count(*) FILTER (WHERE list_contains(issues, 'no_product')) AS no_product,
+       count(*) FILTER (WHERE list_contains(issues, 'bad_qty')) AS bad_qty,
+       count(*) FILTER (WHERE list_contains(issues, 'bad_price')) AS bad_price,
+       count(*) FILTER (WHERE list_contains(issues, 'total_mismatch')) AS total_mismatch
+FROM f GROUP BY source"""
+
+PURCHASE_TOTAL_MISMATCH_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM purchase_rows),
+t AS (SELECT source, row_id, shop, product, {money_sql('total_cost')} AS recorded_total,
+             CAST(coalesce({quantity_sql('quantity')}, 0) * coalesce({money_sql('unit_cost')}, 0)
+                  AS DECIMAL(38,6)) AS computed_total
+      FROM r)
+SELECT *, CAST(recorded_total - computed_total AS DECIMAL(38,6)) AS difference FROM t
+WHERE recorded_total IS NOT NULL AND abs(recorded_total - computed_total) > 0.01"""
+
+PRODUCT_NAME_VARIANTS_SQL = """
+WITH t AS (SELECT DISTINCT 'stock' AS tb, source, row_id, shop, product FROM stock_rows WHERE product IS NOT NULL
+           UNION SELECT DISTINCT 'sale', source, row_id, shop, product FROM sale_rows WHERE product IS NOT NULL
+           UNION SELECT DISTINCT 'purchase', source, row_id, shop, product FROM purchase_rows
+                 WHERE product IS NOT NULL),
+n AS (SELECT *, lower(array_to_string(regexp_split_to_array(trim(nfc_normalize(product), ' '), '\\s+'), ' '))
+             AS normal FROM t)
+SELECT shop, normal, list_sort(list(DISTINCT product)) AS variants, count(*) AS lines
+FROM n GROUP BY shop, normal HAVING count(DISTINCT product) >= 2"""
