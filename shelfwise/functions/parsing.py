@@ -22,15 +22,18 @@ def money(c: Column | str) -> Column:
     Only digits, ``.``, ``,`` and ``-`` are kept. With both separators the
     dots group thousands and the comma is the decimal point. Otherwise every
     comma becomes a dot, and when more than one dot remains they all group
-    thousands. Text that is still not a number gives null.
+    thousands. Text that is still not a number gives null. One regular
+    expression runs per value; the rest are literal character operations.
     """
     kept = F.regexp_replace(_col(c), r"[^0-9.,\-]", "")
-    both = kept.contains(".") & kept.contains(",")
-    comma_decimal = F.regexp_replace(F.regexp_replace(kept, r"\.", ""), ",", ".")
-    dotted = F.regexp_replace(kept, ",", ".")
-    dots = F.length(dotted) - F.length(F.regexp_replace(dotted, r"\.", ""))
-    single = F.when(dots > 1, F.regexp_replace(dotted, r"\.", "")).otherwise(dotted)
-    return F.when(both, comma_decimal).otherwise(single).try_cast(MONEY)
+    undotted = F.translate(kept, ".", "")
+    both = (F.length(undotted) < F.length(kept)) & kept.contains(",")
+    dotted = F.translate(kept, ",", ".")
+    dots = F.length(kept) - F.length(F.translate(dotted, ".", ""))
+    text = (F.when(both, F.translate(undotted, ",", "."))
+            .when(dots > 1, F.translate(dotted, ".", ""))
+            .otherwise(dotted))
+    return text.try_cast(MONEY)
 
 
 def quantity(c: Column | str) -> Column:
@@ -52,16 +55,16 @@ def _ts(year: Column, month: Column, day: Column, hour=None, minute=None, second
     )
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+def _digits(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).try_cast("int")
 
 
 # Date forms shop owners type into the date column, tried in this order.
 # The first form that gives a valid calendar date wins; two-digit years are 20yy.
-_ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-_SLASH_LONG = r"^(\d{2})/(\d{2})/(\d{4})$"
-_SLASH_SHORT = r"^(\d{2})/(\d{2})/(\d{2})$"
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_SLASH_LONG = r"^\d{2}/\d{2}/\d{4}$"
+_SLASH_SHORT = r"^\d{2}/\d{2}/\d{2}$"
 
 
 def sheet_timestamp(c: Column | str, day_first: bool = False) -> Column:
@@ -70,28 +73,22 @@ def sheet_timestamp(c: Column | str, day_first: bool = False) -> Column:
     Forms, in order: ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd``, ``MM/dd/yyyy``,
     ``dd/MM/yyyy``, ``MM/dd/yy``, ``dd/MM/yy``; ``day_first`` swaps the
     month-first and day-first forms. Invalid dates such as ``31/02/2025``
-    fall through to the next form and finally give null.
+    fall through to the next form and finally give null. Each form is
+    recognised by one anchored pattern; its fields sit at fixed positions.
     """
     t = F.trim(_col(c))
-
-    def g(pattern: str, idx: int) -> Column:
-        return _group(t, pattern, idx)
-
-    full = _ts(g(_ISO_TIME, 1), g(_ISO_TIME, 2), g(_ISO_TIME, 3),
-               g(_ISO_TIME, 4), g(_ISO_TIME, 5), g(_ISO_TIME, 6))
-    iso = _ts(g(_ISO_DATE, 1), g(_ISO_DATE, 2), g(_ISO_DATE, 3))
-    long_md = _ts(g(_SLASH_LONG, 3), g(_SLASH_LONG, 1), g(_SLASH_LONG, 2))
-    long_dm = _ts(g(_SLASH_LONG, 3), g(_SLASH_LONG, 2), g(_SLASH_LONG, 1))
-    short_md = _ts(g(_SLASH_SHORT, 3) + 2000, g(_SLASH_SHORT, 1), g(_SLASH_SHORT, 2))
-    short_dm = _ts(g(_SLASH_SHORT, 3) + 2000, g(_SLASH_SHORT, 2), g(_SLASH_SHORT, 1))
+    iso = _ts(_digits(t, 1, 4), _digits(t, 6, 2), _digits(t, 9, 2),
+              _digits(t, 12, 2), _digits(t, 15, 2), _digits(t, 18, 2))
+    first, second = _digits(t, 1, 2), _digits(t, 4, 2)
+    long_year, short_year = _digits(t, 7, 4), _digits(t, 7, 2) + 2000
+    long_md, long_dm = _ts(long_year, first, second), _ts(long_year, second, first)
+    short_md, short_dm = _ts(short_year, first, second), _ts(short_year, second, first)
     if day_first:
         long_md, long_dm, short_md, short_dm = long_dm, long_md, short_dm, short_md
-    return F.coalesce(
-        F.when(t.rlike(_ISO_TIME), full),
-        F.when(t.rlike(_ISO_DATE), iso),
-        F.when(t.rlike(_SLASH_LONG), F.coalesce(long_md, long_dm)),
-        F.when(t.rlike(_SLASH_SHORT), F.coalesce(short_md, short_dm)),
-    )
+    return (F.when(t.rlike(_ISO_TIME), iso)
+            .when(t.rlike(_ISO_DATE), _ts(_digits(t, 1, 4), _digits(t, 6, 2), _digits(t, 9, 2)))
+            .when(t.rlike(_SLASH_LONG), F.coalesce(long_md, long_dm))
+            .when(t.rlike(_SLASH_SHORT), F.coalesce(short_md, short_dm)))
 
 
 def month_key(ts: Column | str) -> Column:

@@ -30,14 +30,14 @@ def z(c) -> F.Column:
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0))
 
 
-def one_copy(raw: DataFrame) -> DataFrame:
-    """Keep one row per ``(source, row_id)``.
+def one_copy(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Keep one row per ``(source, row_id)``, with only ``columns`` (default: all).
 
-    Repeated loads of a file leave identical copies, so whole-row ``distinct``
-    is enough; it plans as a hash aggregate with map-side dedup instead of
-    the sort-based aggregate ``dropDuplicates`` needs for text columns.
+    Repeated loads of a file leave identical copies, so ``distinct`` over the
+    needed columns is enough: it plans as a hash aggregate with map-side
+    dedup, and long free-text columns a job does not use are never hashed.
     """
-    return raw.distinct()
+    return (raw.select(*columns) if columns else raw).distinct()
 
 
 def sales_column_presence(raw_sales: DataFrame) -> DataFrame:
@@ -63,7 +63,9 @@ def clean_sales(raw_sales: DataFrame, keep: list[str] | None = None) -> DataFram
     """
     keep = keep or []
     presence = sales_column_presence(raw_sales)
-    rows = one_copy(raw_sales).join(presence, "source", "left")
+    needed = ["source", "row_id", "shop", "exported_at", "sold_on", "product", "qty", "unit_price",
+              "line_total", "unit_cost", "unit_profit", *keep]
+    rows = one_copy(raw_sales, needed).join(presence, "source", "left")
     qty = F.coalesce(quantity("qty"), F.lit(0))
     price = money("unit_price")
     cost = money("unit_cost")
@@ -90,7 +92,9 @@ def clean_purchases(raw_purchases: DataFrame) -> DataFrame:
     """
     qty = F.coalesce(quantity("quantity"), F.lit(0))
     cost = F.coalesce(money("unit_cost"), F.lit(0).cast(MONEY))
-    typed = one_copy(raw_purchases).select(
+    needed = ["source", "row_id", "shop", "exported_at", "bought_on", "product", "quantity",
+              "unit_cost"]
+    typed = one_copy(raw_purchases, needed).select(
         "source", "row_id", "shop", "exported_at",
         sheet_timestamp("bought_on").alias("ts"),
         "product",
@@ -109,7 +113,9 @@ def clean_stock(raw_stock: DataFrame) -> DataFrame:
     kept as the sheet has them.
     """
     zero = F.lit(0).cast(MONEY)
-    return one_copy(raw_stock).select(
+    needed = ["source", "row_id", "shop", "exported_at", "product", "on_hand", "avg_unit_cost",
+              "suggested_price"]
+    return one_copy(raw_stock, needed).select(
         "source", "row_id", "shop", "exported_at", "product",
         F.coalesce(quantity("on_hand"), F.lit(0)).alias("on_hand"),
         F.coalesce(money("avg_unit_cost"), zero).alias("avg_unit_cost"),
