@@ -14,6 +14,17 @@ def sale_row_issues(spark: SparkSession, root: str) -> DataFrame:
     return quality.sale_row_issues(read_sale_rows(spark, root))
 
 
+def quarantine_sale_rows(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write flagged sales lines with their raw texts to a quarantine table at ``out``.
+
+    The table is replaced on every run, so a rerun after a stop leaves it as
+    one clean run would. Returns the written table.
+    """
+    flagged = quality.with_sale_issues(read_sale_rows(spark, root)).where("size(issues) > 0")
+    flagged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def source_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per export, how many sales lines carry each problem."""
     return quality.source_quality_summary(read_sale_rows(spark, root))
