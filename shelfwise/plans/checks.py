@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import approx, exports, names, quality, sales
+from shelfwise.operators import approx, exports, names, planning, quality, sales
 from shelfwise.operators.cleaning import clean_sales
 from shelfwise.sources.tables import read_purchase_rows, read_sale_rows, read_stock_rows
 
@@ -86,3 +86,17 @@ def price_outliers(spark: SparkSession, root: str) -> DataFrame:
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Every change of a product's selling price within a shop, in time order."""
     return sales.product_price_history(_merged(spark, root))
+
+
+def _latest(spark: SparkSession, root: str) -> DataFrame:
+    return exports.latest_export_per_shop(read_sale_rows(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Moving-average units per shop and product for the four weeks after the latest export."""
+    return planning.demand_forecast(_merged(spark, root), _latest(spark, root))
+
+
+def product_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Products of each shop segmented by revenue, units, margin and recency scores."""
+    return planning.product_segments(_merged(spark, root), _latest(spark, root))

@@ -68,7 +68,8 @@ def late_lines(sales: DataFrame, days: int = WATERMARK_DAYS) -> DataFrame:
         "exported_at",
         (F.max("exported_at").over(Window.orderBy("exported_at").rowsBetween(Window.unboundedPreceding, -1))
          - F.expr(f"INTERVAL {int(days)} DAYS")).alias("watermark"))
-    return (sales.join(F.broadcast(marks), "exported_at")
+    # One row per export time: joined normally so AQE decides how to ship it.
+    return (sales.join(marks, "exported_at")
             .where(F.col("ts").isNotNull() & (F.col("ts") < F.col("watermark")))
             .select("source", "row_id", "shop", "ts", "watermark"))
 

@@ -171,3 +171,22 @@ def test_library_has_no_test_paths():
             if name.endswith(".py"):
                 with open(os.path.join(folder, name), encoding="utf-8") as fh:
                     assert "/root/testdata" not in fh.read(), name
+
+
+def test_demand_forecast_is_trailing_average(spark, small_dir):
+    import datetime as dt
+
+    fc = {(r.shop, r.product): r.forecast_units
+          for r in checks.demand_forecast(spark, small_dir).where("week = 1").collect()}
+    merged = checks._merged(spark, small_dir).collect()
+    latest = {r.shop: r.exported_at for r in checks._latest(spark, small_dir).collect()}
+    want: dict = {}
+    for r in merged:
+        if r.product is None or r.ts is None:
+            continue
+        asof = latest[r.shop]
+        if asof - dt.timedelta(days=84) < r.ts <= asof:
+            want[(r.shop, r.product)] = want.get((r.shop, r.product), 0) + r.qty
+    assert set(fc) == set(want)
+    for key, units in want.items():
+        assert abs(fc[key] - units / 12) < 1e-9
