@@ -86,7 +86,7 @@ def _export_month() -> Column:
 
 
 def default_month_kpis(store: Store) -> DataFrame:
-    """The dashboard's opening figures: the export's own month if it has sales, else all time.
+    """Opening figures of an export: its own month if it has sales, else all time.
 
     There is no fallback to the latest month with sales.
     """

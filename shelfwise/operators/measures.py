@@ -21,7 +21,7 @@ def zsum(c: Column | str, dtype: str = SUM) -> Column:
 
 
 def line_profit() -> Column:
-    """Recorded unit profit times quantity (the dashboard's profit)."""
+    """Recorded unit profit times quantity (the headline profit figure)."""
     return z("unit_profit") * F.col("qty")
 
 

@@ -30,7 +30,7 @@ def weekly_revenue(sales: DataFrame, week_year: str = "calendar") -> DataFrame:
     """Revenue per (year, ISO week) of each export, with a Monday-to-Sunday label.
 
     ``week_year="calendar"`` pairs the calendar year with the ISO week, as
-    the dashboard does (2024-12-31 is week 1 of 2024); ``"iso"`` uses the ISO
+    the shop reports do (2024-12-31 is week 1 of 2024); ``"iso"`` uses the ISO
     week-year. Undated lines form one group with null year and week.
     """
     year = F.year("ts") if week_year == "calendar" else F.extract(F.lit("YEAROFWEEK"), F.col("ts"))

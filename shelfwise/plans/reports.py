@@ -70,7 +70,7 @@ def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_month_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """The dashboard's opening figures of each export."""
+    """Opening figures of each export: its own month if it has sales, else all time."""
     return kpis.default_month_kpis(load_store(spark, root))
 
 
