@@ -7,7 +7,9 @@ of skewed join partitions (one shop can hold a large share of all rows).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for; callers may override any of them.
@@ -31,37 +33,40 @@ def build_session(master: str | None = None, app_name: str = "shelfwise",
     return builder.getOrCreate()
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    return path or spark.sparkContext.getCheckpointDir()
-
-
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables and streaming checkpoints.
 
-    This is the cluster's ``spark.checkpoint.dir``. Sessions without it use a
-    folder under the SQL warehouse (``spark.sql.warehouse.dir``), which is
-    also shared storage on a cluster.
+    This is the cluster's ``spark.checkpoint.dir``. A local session without
+    the setting gets a new temporary folder, since its driver and workers
+    share one machine; a cluster without it is an error, because executors
+    could not read what the others wrote.
     """
-    path = _checkpoint_dir(spark)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shelfwise"
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
+        path = context.getCheckpointDir()
     return path.rstrip("/")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` and drop its lineage, for iterative jobs.
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path below ``work_dir`` that no other run uses."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
 
-    Uses a reliable checkpoint when the session has a checkpoint folder.
-    Otherwise the rows are persisted (memory, then disk) and materialized, so
-    a lost block is recomputed from lineage instead of failing.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and read it back.
+
+    Later steps start from the written rows, so nothing is computed twice and
+    a lost executor costs only a read.
     """
-    spark = df.sparkSession
-    path = _checkpoint_dir(spark)
-    if path:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(path)
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared folder and drop its lineage, for iterative jobs."""
+    return stored(df, "step")
