@@ -9,8 +9,8 @@ with a prefix tree.
 Why paths find similar sets. Of the union of two sets with similarity s, the
 1 - s that are not shared cut the shared ones into runs, and for s >= 0.7 one
 run has ``PATH`` elements or reaches an end, which counts as one more
-element. A set of up to ``PATHS`` shingles gives a key at every position, so
-no match is missed. A larger one gives its first ``PATHS`` keys; as the order
+element. A set that needs no more than ``PATHS`` keys for that gives them
+all, so no match is missed. A larger one gives its first ``PATHS`` keys; as the order
 is random with respect to the texts, two sets at the least similarity have no
 common key among them with a probability under 1e-9 for 0.85 and 1e-8 for 0.8.
 """
@@ -59,7 +59,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     linkable = sets.where("n > 0 AND doc_id IS NOT NULL")
     owners = linkable.groupBy("set_id").agg(F.min("doc_id").alias("low"), F.min_by("text_hash", "doc_id").alias("text_hash"))
 
-    candidates = components(_candidates(texts.where("doc_id IS NOT NULL"), words, _common(scanned)))
+    candidates = components(_candidates(texts.where("doc_id IS NOT NULL"), words, percent, _common(scanned)))
     links = components(_links(texts, owners, candidates, words, percent))
     roots = stored(owners.join(links.select(F.col("node").alias("set_id"), "root"), "set_id", "left")
                    .select("set_id", "low", F.coalesce("root", "set_id").alias("root")), "roots")
@@ -119,21 +119,29 @@ def _common(scanned: DataFrame) -> np.ndarray:
     return np.sort(top.column(0).to_numpy().view(np.uint64))
 
 
-def path_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Hashes of the first ``PATHS`` paths of ``PATH`` steps through the ordered set, ends included."""
+def path_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the first paths of ``PATH`` steps through the ordered set, ends included.
+
+    A similar set lacks or adds ``odd`` elements at most. These cut the first
+    ``PATH * (odd + 1)`` elements of both into runs of which one is a path,
+    so later paths aren't needed, and rare shingles decide.
+    """
+    odd = (100 - percent) * len(shingles) // percent
+    if not odd:
+        return shingles[:0]
     if len(common):
         spot = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
         late = common[spot] == shingles
         shingles = np.concatenate((shingles[~late], shingles[late]))
-    ends = np.asarray([1], np.uint64)
-    walk = np.concatenate((ends, shingles[:PATHS + PATH - 2], ends if len(shingles) < PATHS + PATH - 1 else ends[:0]))
-    total = np.zeros(max(1, len(walk) - PATH + 1), np.uint64)
-    for at in range(min(PATH, len(walk))):
+    end = np.asarray([1], np.uint64)
+    walk = np.concatenate((end, shingles, end))[:min(PATH * (odd + 1), PATHS + PATH - 1)]
+    total = np.zeros(len(walk) - PATH + 1, np.uint64)
+    for at in range(PATH):
         total = mix(total + walk[at:at + len(total)])
     return total
 
 
-def _candidates(texts: DataFrame, words: int, common: np.ndarray) -> DataFrame:
+def _candidates(texts: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
     """Links between sets that share a path key, each to the first set of its key."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
@@ -145,7 +153,7 @@ def _candidates(texts: DataFrame, words: int, common: np.ndarray) -> DataFrame:
                 if len(shingles):
                     found.setdefault(set_id(shingles), shingles)
             if found:
-                made = [path_keys(s, shared.value) for s in found.values()]
+                made = [path_keys(s, shared.value, percent) for s in found.values()]
                 ids = np.repeat(np.fromiter(found, np.int64, len(found)), [len(k) for k in made])
                 yield from _meet(np.concatenate(made).view(np.int64), ids, None)[0]
 
