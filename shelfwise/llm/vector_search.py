@@ -61,9 +61,9 @@ def _numbers(count: int) -> Column:
 
 def _merge(lists: DataFrame, k: int) -> DataFrame:
     """One list for each query and shard: the ``k`` best ids with their best scores."""
-    return (lists.groupBy("query_id", "shard").agg(F.flatten(F.collect_list("best")).alias("all"))
-            .select("query_id", "shard", F.expr(f"""slice(filter(array_sort(all), (x, i) ->
-                NOT exists(slice(array_sort(all), 1, i), y -> y.vec_id = x.vec_id)), 1, {k})""").alias("best")))
+    ordered = lists.groupBy("query_id", "shard").agg(F.array_sort(F.flatten(F.collect_list("best"))).alias("best"))
+    ids = ordered.withColumn("ids", F.expr("transform(best, x -> x.vec_id)"))
+    return ids.select("query_id", "shard", F.expr(f"slice(filter(best, (x, i) -> array_position(ids, x.vec_id) = i + 1), 1, {k})").alias("best"))
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
