@@ -75,7 +75,9 @@ class WarcReader(DataSourceReader):
         found = store.get_file_info(fs.FileSelector(folder, allow_not_found=True))
         return [ArchiveFile(f.path) for f in sorted(found, key=lambda f: f.path) if f.base_name.endswith(".warc.gz") and f.base_name[0] not in "_."]
 
-    def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: ArchiveFile | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # a folder without archives
+            return
         store, _ = fs.FileSystem.from_uri(self.folder)
         schema = pa.schema([(c, pa.binary() if c == "payload" else pa.int64() if c == "payload_length" else pa.string()) for c in self.columns])
         rows, size = [], 0
