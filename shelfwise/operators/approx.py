@@ -1,6 +1,6 @@
 """Approximate answers with bounded memory per group, and random audit samples.
 
-* distinct customers use HyperLogLog++ (``approx_count_distinct``),
+* distinct customers use HyperLogLog sketches (``hll_sketch_agg``),
 * price quantiles use Spark's mergeable quantile summaries
   (``percentile_approx``),
 * heavy product names use exact map-side sums per name, which are small
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.measures import known_products, zsum
 
-# Relative standard deviation of the distinct-count sketch (1% keeps estimates
-# well within 5% of the exact count).
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch as a power of two: errors stay under 1%, and
+# small groups are counted exactly.
+DISTINCT_BITS = 14
 # Accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -27,7 +27,7 @@ def approx_distinct_customers(merged_with_customer: DataFrame) -> DataFrame:
              .withColumn("customer", F.trim("customer"))
              .where(F.col("customer").isNotNull() & (F.col("customer") != "")))
     return named.groupBy("shop", "month_key").agg(
-        F.approx_count_distinct("customer", DISTINCT_RSD).cast("double").alias("customers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer", DISTINCT_BITS)).cast("double").alias("customers_estimate"))
 
 
 def approx_price_quantiles(merged: DataFrame) -> DataFrame:

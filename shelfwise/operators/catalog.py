@@ -155,6 +155,30 @@ def catalog_page(catalog: DataFrame, page: int = 2, size: int = 12) -> DataFrame
         "on_hand", "units_sold", "suggested_price", "badges", "highlight")
 
 
+ORDERS = {
+    "name_asc": F.asc_nulls_last, "name_desc": F.desc_nulls_last, "price_asc": F.asc_nulls_last, "price_desc": F.desc_nulls_last,
+    "units_desc": F.desc_nulls_last, "on_hand_desc": F.desc_nulls_last, "purchase_desc": F.desc_nulls_last, "purchase_asc": F.asc_nulls_last}
+_SORTED_BY = {"name": "product", "price": "suggested_price", "units": "units_sold", "on_hand": "on_hand", "purchase": "last_purchase"}
+
+
+def browse(catalog: DataFrame, order: str = "name_asc", term: str | None = None, filters: Sequence[str] = (),
+           page: int | None = None, size: int = 12) -> DataFrame:
+    """Each export's cards that match ``term`` and all ``filters``, in one of the ``ORDERS``.
+
+    Filters are ``low`` (3 or fewer in stock), ``high`` (20 or more), ``sold``
+    and ``unsold``. Adds ``position`` and ``page``; all pages are returned
+    unless one is asked for. Nulls come last; ties go by name, then row.
+    """
+    tests = {"low": F.col("on_hand") <= LOW_STOCK_AT_MOST, "high": F.col("on_hand") >= HIGH_STOCK_AT_LEAST,
+             "sold": F.col("units_sold") > 0, "unsold": F.col("units_sold") == 0}
+    cards = search_products(catalog, term)
+    for name in filters:
+        cards = cards.where(tests[name])
+    by = [ORDERS[order](_SORTED_BY[order.rpartition("_")[0]]), F.asc_nulls_last("product"), F.asc("row_id")]
+    placed = positions(cards, ["source"], by).withColumn("page", F.ceil(F.col("position") / size).cast("bigint"))
+    return placed if page is None else placed.where(F.col("page") == page)
+
+
 def catalog_by_last_purchase(store: Store) -> DataFrame:
     """Every stock row ordered by last purchase, oldest first, never-bought last."""
     bought = known_products(store.purchases).groupBy("source", "product").agg(

@@ -1,26 +1,27 @@
 """Ordering helpers that stay parallel when one group is very large.
 
-Reports rank rows inside an export (``source``). A single export can hold a
-large share of all rows, so nothing here sorts a whole group in one task:
+Reports rank rows inside an export (``source``) or follow a product of a shop
+through time:
 
 * :func:`top_k` keeps the first ``k`` rows per group with ``row_number``
   filtered by ``<= k``; Spark plans it with a partial group limit before
   the shuffle, so every map task sends at most ``k`` rows per group.
-* :func:`positions` numbers every row of each group using a range-partitioned
-  global sort: per-partition counts give each row a global index, and a
-  per-group minimum turns it into a position inside the group.
-* :func:`previous_in_order` finds each row's predecessor in the same way and
-  joins on the global index, so a long group is split across many tasks.
+* :func:`positions` numbers every row of each group; a workbook sheet has a
+  bounded number of rows, so one task can sort it.
+* :func:`previous_in_order` finds each row's predecessor in a range-partitioned
+  global sort and joins on the global index, so a long group is split across
+  many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import stored
+
 
 def _cols(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -48,12 +49,10 @@ def _global_index(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The sorted rows feed three passes (partition counts, group starts and
-    # the final join); keep them so the input is read and shuffled once.
-    # Recomputing a lost block gives the same ids because the order is total.
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # the final join); they are written once to the shared folder.
+    ranged = stored(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .withColumn("_mid", F.monotonically_increasing_id()), "ordered")
     # monotonically_increasing_id puts the partition id in the upper 31 bits
     # and the row's index inside its partition in the lower 33 bits.
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
@@ -70,21 +69,13 @@ def _global_index(df: DataFrame, group: Sequence[str], order: Sequence[Column |
 
 
 def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
-              name: str = "position", partitions: int | None = None) -> DataFrame:
+              name: str = "position") -> DataFrame:
     """Number the rows of each group from 1 by ``order`` (a total order).
 
-    Equivalent to ``row_number()`` over ``partitionBy(group).orderBy(order)``
-    but without sending a whole group to one task.
+    Meant for groups of bounded size, such as the rows of one workbook sheet
+    (1,048,576 at most), since a group is sorted in one task.
     """
-    indexed = _global_index(df, group, order, partitions)
-    if group:
-        # Group keys must be non-null. The per-group table is small next to
-        # the rows; AQE broadcasts it or splits the skewed partitions.
-        starts = indexed.groupBy(*group).agg(F.min("_gidx").alias("_start"))
-        joined = indexed.join(starts, list(group))
-    else:
-        joined = indexed.withColumn("_start", F.lit(0).cast("bigint"))
-    return joined.withColumn(name, F.col("_gidx") - F.col("_start") + 1).drop("_gidx", "_start")
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*_cols(order))).cast("bigint"))
 
 
 def previous_in_order(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],

@@ -7,7 +7,7 @@ product of a shop, never over raw lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import whole_days
@@ -23,28 +23,31 @@ def demand_forecast(merged: DataFrame, latest: DataFrame, basis_weeks: int = BAS
     """Units per shop and product for each of the ``horizon`` weeks after the latest export.
 
     The forecast is the average weekly units over the ``basis_weeks`` weeks
-    before the shop's latest export (weeks without sales count as zero), the
-    plain moving-average baseline. ``latest`` is ``latest_export_per_shop``.
+    before the shop's latest export, the plain moving-average baseline. Weeks
+    without sales count as zero; a shop with a shorter history is averaged
+    over its own weeks. Every product that the shop ever sold has a forecast,
+    never below zero. ``latest`` is ``latest_export_per_shop``.
     """
     asof = latest.select("shop", F.col("exported_at").alias("_asof"))
-    lines = known_products(merged).where(F.col("ts").isNotNull()).join(asof, "shop")
-    window_start = F.col("_asof") - F.expr(f"INTERVAL {7 * basis_weeks} DAYS")
-    recent = lines.where((F.col("ts") > window_start) & (F.col("ts") <= F.col("_asof")))
-    per_product = recent.groupBy("shop", "product", "_asof").agg(zsum("qty", "bigint").alias("_units"))
-    weekly = (F.col("_units") / F.lit(basis_weeks)).cast("double")
-    weeks = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
-    return per_product.select("shop", "product", weekly.alias("forecast_units"), "_asof",
-                              weeks.alias("week")).select(
-        "shop", "product", "week",
-        F.date_add(F.to_date("_asof"), (F.col("week") - 1) * 7 + 1).alias("week_start"),
-        "forecast_units", F.lit(basis_weeks).alias("basis_weeks"))
+    lines = known_products(merged).join(asof, "shop")
+    dated = F.col("ts") <= F.col("_asof")
+    recent = dated & (F.col("ts") > F.col("_asof") - F.expr(f"INTERVAL {7 * basis_weeks} DAYS"))
+    history = lines.where(dated).groupBy("shop").agg(
+        F.least(F.lit(basis_weeks), F.ceil((whole_days(F.min("ts"), F.max("_asof")) + 1) / 7)).cast("int").alias("basis_weeks"))
+    per_product = lines.groupBy("shop", "product", "_asof").agg(F.sum(F.when(recent, F.col("qty"))).alias("_units"))
+    weekly = F.greatest(F.coalesce(F.col("_units") / F.col("basis_weeks"), F.lit(0)).cast("double"), F.lit(0.0))
+    return (per_product.join(history, "shop", "left").withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
+        "shop", "product", "week", F.date_add(F.to_date("_asof"), (F.col("week") - 1) * 7 + 1).alias("week_start"),
+        weekly.alias("forecast_units"), F.coalesce("basis_weeks", F.lit(0)).alias("basis_weeks")))
 
 
 def product_segments(merged: DataFrame, latest: DataFrame, buckets: int = 4) -> DataFrame:
     """Segment each shop's products by revenue, units, margin and recency.
 
-    Each measure is scored 1..``buckets`` within the shop (higher is better;
-    for recency, more recent is better). Segments: ``champion`` (top revenue
+    Each measure is scored 1..``buckets`` within the shop: one plus the number
+    of the shop's quantiles that the product reaches (for recency, more recent
+    is better). So equal products score alike, a shop's best product always
+    has the top score, and no task sorts a whole shop. Segments: ``champion`` (top revenue
     and recent), ``at_risk`` (top revenue, not recent), ``rising`` (recent,
     lower revenue), ``low_margin`` (units high, margin low), else ``dormant``
     or ``steady``.
@@ -54,17 +57,16 @@ def product_segments(merged: DataFrame, latest: DataFrame, buckets: int = 4) ->
         zsum(z("line_total")).alias("revenue"), zsum("qty", "bigint").alias("units"),
         zsum(line_margin()).alias("margin"), F.max("ts").alias("_last"))
     per = per.join(asof, "shop").withColumn("recency_days", whole_days("_last", "_asof"))
-    shop = Window.partitionBy("shop")
+    measures = {"revenue": F.col("revenue"), "units": F.col("units"), "margin": F.col("margin"),
+                "recency": -F.coalesce("recency_days", F.lit(1 << 30))}
+    cuts = [k / buckets for k in range(1, buckets)]
+    quantiles = per.groupBy("shop").agg(*(F.percentile_approx(m.cast("double"), cuts).alias(f"_{name}") for name, m in measures.items()))
 
-    def score(col: F.Column) -> F.Column:
-        return F.ntile(buckets).over(shop.orderBy(col, F.asc("product")))
+    def score(name: str) -> F.Column:
+        value = measures[name].cast("double")
+        return (1 + F.size(F.filter(f"_{name}", lambda cut: value >= cut))).cast("int").alias(f"{name}_score")
 
-    scored = per.select(
-        "shop", "product", "revenue", "units", "margin", "recency_days",
-        score(F.asc("revenue")).alias("revenue_score"),
-        score(F.asc("units")).alias("units_score"),
-        score(F.asc("margin")).alias("margin_score"),
-        score(F.desc_nulls_first("recency_days")).alias("recency_score"))
+    scored = per.join(quantiles, "shop").select("shop", "product", "revenue", "units", "margin", "recency_days", *map(score, measures))
     top = buckets
     segment = (F.when((F.col("revenue_score") == top) & (F.col("recency_score") >= top - 1), "champion")
                .when(F.col("revenue_score") == top, "at_risk")

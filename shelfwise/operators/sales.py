@@ -33,10 +33,14 @@ def weekly_revenue(sales: DataFrame, week_year: str = "calendar") -> DataFrame:
     the shop reports do (2024-12-31 is week 1 of 2024); ``"iso"`` uses the ISO
     week-year. Undated lines form one group with null year and week.
     """
+    return weekly_figures(sales, week_year).select("source", "year", "week", "revenue", "label")
+
+
+def weekly_figures(sales: DataFrame, week_year: str = "calendar") -> DataFrame:
+    """:func:`weekly_revenue` with the units sold."""
     year = F.year("ts") if week_year == "calendar" else F.extract(F.lit("YEAROFWEEK"), F.col("ts"))
-    weeks = sales.groupBy("source", year.cast("int").alias("year"),
-                          F.weekofyear("ts").cast("int").alias("week")).agg(
-        zsum(z("line_total")).alias("revenue"))
+    weeks = sales.groupBy("source", year.cast("int").alias("year"), F.weekofyear("ts").cast("int").alias("week")).agg(
+        zsum(z("line_total")).alias("revenue"), zsum("qty", "bigint").alias("units"))
     return weeks.withColumn("label", iso_week_label(F.col("year"), F.col("week")))
 
 
@@ -44,11 +48,7 @@ def weekly_revenue(sales: DataFrame, week_year: str = "calendar") -> DataFrame:
 
 
 def sales_ledger(sales_with_text: DataFrame) -> DataFrame:
-    """Every sales line of each export, newest first, with its computed margin.
-
-    Positions come from a distributed sort (see :func:`positions`), so a
-    very large export is not numbered in a single task.
-    """
+    """Every sales line of each export, newest first, with its computed margin."""
     lines = sales_with_text.withColumn("line_margin", line_margin().cast("decimal(38,6)"))
     order = [F.desc_nulls_last("ts"), F.asc("row_id")]
     return positions(lines, ["source"], order).select(

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import approx, exports, names, planning, quality, sales
 from shelfwise.operators.cleaning import clean_sales
+from shelfwise.session import table_tag, work_dir
 from shelfwise.sources.tables import read_purchase_rows, read_sale_rows, read_stock_rows
 
 
 def sale_row_issues(spark: SparkSession, root: str) -> DataFrame:
-    """Raw sales rows with data problems, each problem named."""
-    return quality.sale_row_issues(read_sale_rows(spark, root))
+    """Raw sales rows with data problems, each problem named; also kept in a quarantine table in the shared folder."""
+    table = quarantine_sale_rows(spark, root, f"{work_dir(spark)}/quarantine/{table_tag(root)}")
+    return table.select("source", "row_id", "shop", "issues")
 
 
 def quarantine_sale_rows(spark: SparkSession, root: str, out: str) -> DataFrame:

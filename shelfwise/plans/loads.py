@@ -11,7 +11,6 @@ so older batches are never rewritten.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from functools import reduce
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import clean_purchases, clean_sales, clean_stock
 from shelfwise.plans.ingest import ingest
-from shelfwise.session import work_dir
+from shelfwise.session import read_if_present, table_tag, work_dir
 from shelfwise.sources import workbooks as wb
 from shelfwise.sources.tables import RawSheets, read_raw_sheets, read_sheet_cells
 
@@ -38,13 +37,6 @@ def _write(df: DataFrame, path: str, tag: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing committed yet
-        return None
-
-
 def load_summary(raw: RawSheets) -> DataFrame:
     """Per export: its shop and time, distinct lines per sheet, repeated copies, undated sales."""
     def per_sheet(df: DataFrame, name: str) -> DataFrame:
@@ -70,7 +62,7 @@ def load_sheet_tables(spark: SparkSession, raw: RawSheets, out: str) -> DataFram
     """Clean and write the exports not loaded yet; return the summary of all loads."""
     summary_path = os.path.join(out, "summary")
     summary = load_summary(raw)
-    done = _existing(spark, summary_path)
+    done = read_if_present(spark, summary_path)
     pending = summary if done is None else summary.join(done.select("source"), "source", "left_anti")
     pending = pending.cache()
     if pending.limit(1).count() > 0:
@@ -94,22 +86,19 @@ def read_loaded(spark: SparkSession, out: str, table: str) -> DataFrame:
 def ingest_workbooks(spark: SparkSession, cells: DataFrame, out: str) -> DataFrame:
     """Ingest decoded workbooks: write the three typed tables and the load log.
 
-    The output of a set of uploads is tagged by its (source, modified_at)
-    versions; a re-upload changes the tag, and only each source's latest
-    version is read into the tables, so its earlier rows are replaced.
+    The tables hold each source's latest upload and replace those of earlier
+    runs, so a re-upload leaves one row for each sheet row, and a rerun after
+    a stop leaves the tables as one clean run would. The log is written last.
     """
     i = ingest(cells)
-    tag = _tag(cells.select("source", "modified_at").distinct(), ["source", "modified_at"])
-    _write(wb.stock_table(i.cells, i.headers, i.dropped), os.path.join(out, "stock"), tag)
-    _write(wb.sales_table(i.cells, i.headers, i.dropped), os.path.join(out, "sales"), tag)
-    _write(wb.purchases_table(i.cells, i.headers, i.dropped), os.path.join(out, "purchases"), tag)
-    _write(wb.ingest_log(i.cells, i.headers), os.path.join(out, "log"), tag)
-    return spark.read.parquet(os.path.join(out, "log")).where(F.col(BATCH) == tag).drop(BATCH)
+    for name, table in (("stock", wb.stock_table(i.cells, i.headers, i.dropped)), ("sales", wb.sales_table(i.cells, i.headers, i.dropped)),
+                        ("purchases", wb.purchases_table(i.cells, i.headers, i.dropped)), ("log", wb.ingest_log(i.cells, i.headers))):
+        table.write.mode("overwrite").parquet(os.path.join(out, name))
+    return spark.read.parquet(os.path.join(out, "log"))
 
 
 def _out(spark: SparkSession, root: str, job: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return os.path.join(work_dir(spark), "loads", job, tag)
+    return os.path.join(work_dir(spark), "loads", job, table_tag(root))
 
 
 def sheet_tables_load(spark: SparkSession, root: str) -> DataFrame:

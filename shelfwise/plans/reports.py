@@ -6,16 +6,21 @@ report table; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as cat
-from shelfwise.operators import exports, kpis, rankings, sales
+from shelfwise.operators import dashboard, exports, kpis, rankings, sales
 from shelfwise.operators.cleaning import (SALES_TEXT_COLUMNS, clean_purchases, clean_sales,
                                           clean_stock)
 from shelfwise.plans.common import load_store
+from shelfwise.session import stored
 from shelfwise.sources.tables import read_purchase_rows, read_sale_rows, read_stock_rows
 
 CATALOG_SEARCH_TERM = "película|fone"
+CATALOG_BROWSE_TERM = "cabo"
 CATALOG_PAGE = 2
 CATALOG_PAGE_SIZE = 12
 SUMMARY_REQUESTED_PAGE = 5
@@ -192,6 +197,18 @@ def catalog_page(spark: SparkSession, root: str) -> DataFrame:
     return cat.catalog_page(_catalog(spark, root), CATALOG_PAGE, CATALOG_PAGE_SIZE)
 
 
+def catalog_browse(spark: SparkSession, root: str) -> DataFrame:
+    """Every sort order of the catalog with the filters shops combine most, all pages."""
+    requests = {"name_asc": ("low", "unsold"), "name_desc": ("high", "sold"), "price_asc": ("low",), "price_desc": ("high",),
+                "units_desc": ("sold",), "on_hand_desc": ("unsold",), "purchase_desc": ("low", "sold"), "purchase_asc": ("high", "unsold")}
+    # Eight requests read the cards, which are computed once.
+    cards = stored(_catalog(spark, root), "catalog")
+    pages = [cat.browse(cards, order, CATALOG_BROWSE_TERM if order.startswith("purchase") else None, filters).withColumn("request", F.lit(order))
+             for order, filters in requests.items()]
+    return reduce(DataFrame.unionByName, pages).select(
+        "source", "request", "position", "page", "row_id", "product", "on_hand", "units_sold", "suggested_price", "last_purchase", "badges", "highlight")
+
+
 def catalog_page_summary(spark: SparkSession, root: str) -> DataFrame:
     """Result count, page count and clamped page for a requested page."""
     return cat.page_summary(_stock(spark, root), SUMMARY_REQUESTED_PAGE, CATALOG_PAGE_SIZE)
@@ -267,3 +284,13 @@ def _merged_with_customer(spark: SparkSession, root: str) -> DataFrame:
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
     """Ten customers of each shop bringing the most revenue."""
     return sales.top_customers(_merged_with_customer(spark, root))
+
+
+def month_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The sales page of every export for each month that has sales."""
+    return dashboard.month_dashboard(_sales(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each shop's new customers of a month come back, and what they spend."""
+    return dashboard.customer_retention(_merged_with_customer(spark, root))

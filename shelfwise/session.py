@@ -7,9 +7,11 @@ of skewed join partitions (one shop can hold a large share of all rows).
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for; callers may override any of them.
@@ -67,6 +69,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def table_tag(root: str) -> str:
+    """A short name for the tables under ``root``, the same wherever a job starts."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared folder and drop its lineage, for iterative jobs."""
     return stored(df, "step")

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from shelfwise.operators import exports, kpis
 from shelfwise.operators.cleaning import Store, clean_purchases, clean_sales, clean_stock, z
 from shelfwise.operators.measures import zsum
+from shelfwise.session import read_if_present
 from shelfwise.sources import workbooks as wb
-from shelfwise.streaming.logs import land, read_log, write_batch
+from shelfwise.streaming.logs import land, read_log
 
 WATERMARK_DAYS = 60
 
@@ -86,44 +87,21 @@ def source_kpis(spark: SparkSession, root: str, out: str) -> DataFrame:
                   purchases=clean_purchases(_landed(spark, root, out, "purchase_rows")))
     result = os.path.join(out, "source_kpis")
     figures = kpis.kpi_summary(store)
-    written = _read_parquet_or_none(spark, result)
+    written = read_if_present(spark, result)
     fresh = figures if written is None else figures.join(written.select("source"), "source", "left_anti")
     fresh.write.mode("append").parquet(result)
     return spark.read.parquet(result)
 
 
-def _read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # the result table does not exist before the first run
-        return None
-
-
 def late_sales(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Lines dropped by a 60-day watermark, also written to a side table per batch.
+    """Lines dropped by a 60-day watermark, kept in a side table.
 
-    Each landed batch records its latest export time in a small marks table;
-    a batch's watermark is ``WATERMARK_DAYS`` before the latest export time of
-    earlier batches, and its dated lines older than that go to the side table.
-    The returned result replays the rule with one batch per export time.
+    The side table is written from the whole log, one batch per export time,
+    so it holds exactly the returned lines however the files arrived.
     """
     side = os.path.join(out, "late_sales")
-    marks_path = os.path.join(out, "late_marks")
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        lines = clean_sales(batch)
-        write_batch(lines.agg(F.max("exported_at").alias("latest")), marks_path, batch_id)
-        marks = spark.read.parquet(marks_path).where(F.col("_batch") < batch_id)
-        mark = marks.groupBy(F.lit(0).alias("_k")).agg(
-            (F.max("latest") - F.expr(f"INTERVAL {WATERMARK_DAYS} DAYS")).alias("watermark"))
-        dropped = (lines.withColumn("_k", F.lit(0)).join(F.broadcast(mark), "_k")
-                   .where(F.col("ts").isNotNull() & (F.col("ts") < F.col("watermark")))
-                   .select("source", "row_id", "shop", "ts", "watermark"))
-        write_batch(dropped, side, batch_id)
-
-    log = os.path.join(out, "log", "sale_rows")
-    land(spark, root, "sale_rows", log, os.path.join(out, "checkpoints", "late_sales"), record)
-    return late_lines(clean_sales(read_log(spark, "sale_rows", log)))
+    late_lines(clean_sales(_landed(spark, root, out, "sale_rows"))).write.mode("overwrite").parquet(side)
+    return spark.read.parquet(side)
 
 
 def export_changes(spark: SparkSession, root: str, out: str) -> DataFrame:

@@ -50,7 +50,7 @@ def test_brl_whole_and_cents(spark):
 def test_positions_match_window(spark, small_dir):
     sales = clean_sales(read_sale_rows(spark, small_dir))
     order = [F.desc_nulls_last("ts"), F.asc("row_id")]
-    got = positions(sales, ["source"], order, partitions=5).select("source", "row_id", "position")
+    got = positions(sales, ["source"], order).select("source", "row_id", "position")
     w = Window.partitionBy("source").orderBy(*order)
     want = sales.select("source", "row_id", F.row_number().over(w).cast("bigint").alias("position"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
