@@ -15,7 +15,7 @@ from shelfwise.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: no letters at all, or text like that of no labelled one."""
+    """Drop documents without a recognisable language: null, empty, or without any letter."""
     model = language.fit(docs.select("text", "lang"))
     return language.with_language(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
