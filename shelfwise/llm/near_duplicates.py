@@ -36,6 +36,7 @@ PATHS = 72
 COMMON_SHARE = 0.01
 MOST_COMMON = 100_000
 CELL_SETS = 400
+SLOTS = 1 << 20
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -246,6 +247,10 @@ def _compare(texts: DataFrame, dealt: DataFrame, words: int, percent: int) -> Da
         return pa.table({"set_id": pa.array(ids, pa.int64()), "root": pa.array([ids[at] for at in first], pa.int64()),
                          "headed": pa.array([ids[at] == group for at in first])})
 
-    rows = dealt.join(texts, ["doc_id", "text_hash"]).select("set_id", "grp", "cell", "block", "text")
+    # Most texts are in no cell. A list of occupied hash slots, bounded by the
+    # number of slots, drops them before they are shuffled.
+    slot = F.pmod("text_hash", F.lit(SLOTS)).alias("slot")
+    likely = texts.select("*", slot).join(F.broadcast(dealt.select(slot).distinct()), "slot", "left_semi").drop("slot")
+    rows = dealt.join(likely, ["doc_id", "text_hash"]).select("set_id", "grp", "cell", "block", "text")
     return (rows.mapInArrow(read, "set_id long, grp long, cell int, block int, shingles binary")
             .groupBy("grp", "cell", "block").applyInArrow(link, "set_id long, root long, headed boolean"))
