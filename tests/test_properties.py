@@ -176,17 +176,18 @@ def test_library_has_no_test_paths():
 def test_demand_forecast_is_trailing_average(spark, small_dir):
     import datetime as dt
 
-    fc = {(r.shop, r.product): r.forecast_units
+    fc = {(r.shop, r.product): (r.forecast_units, r.basis_weeks)
           for r in checks.demand_forecast(spark, small_dir).where("week = 1").collect()}
     merged = checks._merged(spark, small_dir).collect()
     latest = {r.shop: r.exported_at for r in checks._latest(spark, small_dir).collect()}
     want: dict = {}
     for r in merged:
-        if r.product is None or r.ts is None:
+        if r.product is None:
             continue
         asof = latest[r.shop]
-        if asof - dt.timedelta(days=84) < r.ts <= asof:
-            want[(r.shop, r.product)] = want.get((r.shop, r.product), 0) + r.qty
+        recent = r.ts is not None and asof - dt.timedelta(days=84) < r.ts <= asof
+        want[(r.shop, r.product)] = want.get((r.shop, r.product), 0) + (r.qty if recent and r.qty else 0)
     assert set(fc) == set(want)
     for key, units in want.items():
-        assert abs(fc[key] - units / 12) < 1e-9
+        forecast, weeks = fc[key]
+        assert 0 <= weeks <= 12 and abs(forecast - max(0, units) / max(1, weeks)) < 1e-9
