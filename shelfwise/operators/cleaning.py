@@ -21,6 +21,10 @@ PURCHASE_COLUMNS = ["source", "row_id", "shop", "exported_at", "ts", "month_key"
 STOCK_COLUMNS = ["source", "row_id", "shop", "exported_at", "product", "on_hand",
                  "avg_unit_cost", "suggested_price"]
 
+# Raw sales columns that the typed lines are read from.
+SALES_INPUT = ["source", "row_id", "shop", "exported_at", "sold_on", "product", "qty", "unit_price",
+               "line_total", "unit_cost", "unit_profit"]
+
 # Free-text sales columns that feed no measure but are shown in the ledger.
 SALES_TEXT_COLUMNS = ["makeup", "profit_pct", "status", "customer", "note"]
 
@@ -61,11 +65,14 @@ def clean_sales(raw_sales: DataFrame, keep: list[str] | None = None) -> DataFram
     source leaves every total (profit) blank, total is price x quantity
     (profit is price - cost). ``keep`` lists raw columns to carry along.
     """
+    rows = one_copy(raw_sales, SALES_INPUT + (keep or []))
+    return typed_sales(rows, sales_column_presence(raw_sales), keep)
+
+
+def typed_sales(raw_lines: DataFrame, presence: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """:func:`clean_sales` for lines without copies, by the column presence of their sources."""
     keep = keep or []
-    presence = sales_column_presence(raw_sales)
-    needed = ["source", "row_id", "shop", "exported_at", "sold_on", "product", "qty", "unit_price",
-              "line_total", "unit_cost", "unit_profit", *keep]
-    rows = one_copy(raw_sales, needed).join(presence, "source", "left")
+    rows = raw_lines.join(presence, "source", "left")
     qty = F.coalesce(quantity("qty"), F.lit(0))
     price = money("unit_price")
     cost = money("unit_cost")

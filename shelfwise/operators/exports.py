@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.cleaning import SALES_COLUMNS
+from shelfwise.operators.cleaning import SALES_INPUT, sales_column_presence, typed_sales
 
 
 def exports_of(*tables: DataFrame) -> DataFrame:
@@ -52,31 +52,40 @@ def _newest_per_key(df: DataFrame, key: list[str], rank: list[str], keep: list[s
     return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in keep])
 
 
-def current_sales_merge(sales: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One line per (shop, row_id): the one from the newest export holding it.
+def newest_sale_rows(raw_sales: DataFrame) -> DataFrame:
+    """One raw row per (shop, row_id): the one from the newest export holding it."""
+    keep = [c for c in raw_sales.columns if c not in ("shop", "row_id")]
+    return _newest_per_key(raw_sales, ["shop", "row_id"], ["exported_at", "source"], keep)
 
-    Lines missing from later exports stay. ``extra`` carries more columns of
-    ``sales`` along (for example the raw customer text).
+
+def newest_stock_rows(raw_stock: DataFrame) -> DataFrame:
+    """One raw row per (shop, product): the last one in the newest export holding it."""
+    keep = [c for c in raw_stock.columns if c not in ("shop", "product")]
+    return _newest_per_key(raw_stock, ["shop", "product"], ["exported_at", "source", "row_id"], keep)
+
+
+MERGED_SALES_COLUMNS = ["shop", "row_id", "source", "exported_at", "ts", "month_key", "product", "qty",
+                        "unit_price", "line_total", "unit_cost", "unit_profit"]
+
+
+def current_sales_merge(raw_sales: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One typed line per (shop, row_id): the one from the newest export holding it.
+
+    Lines missing from later exports stay. The newest raw row is chosen first,
+    so superseded copies are never parsed. ``extra`` carries more raw columns
+    along (for example the customer).
     """
     extra = extra or []
-    keep = [c for c in SALES_COLUMNS if c not in ("shop", "row_id")] + extra
-    merged = _newest_per_key(sales, ["shop", "row_id"], ["exported_at", "source"], keep)
-    return merged.select("shop", "row_id", "source", "exported_at", "ts", "month_key", "product",
-                         "qty", "unit_price", "line_total", "unit_cost", "unit_profit", *extra)
+    newest = newest_sale_rows(raw_sales.select(*SALES_INPUT, *extra))
+    return typed_sales(newest, sales_column_presence(raw_sales), extra).select(*MERGED_SALES_COLUMNS, *extra)
 
 
-def current_stock_merge(stock: DataFrame, latest: DataFrame) -> DataFrame:
-    """One stock row per (shop, product): the newest export's row holding it.
+def with_latest_flag(merged_stock: DataFrame, latest: DataFrame) -> DataFrame:
+    """Mark merged stock rows that are in their shop's latest export.
 
-    Inside that export the greatest ``row_id`` wins. ``in_latest`` tells
-    whether the product is in the shop's latest export (``latest`` is the
-    result of :func:`latest_export_per_shop`).
+    ``latest`` is the result of :func:`latest_export_per_shop`.
     """
-    named = stock.where(F.col("product").isNotNull())
-    keep = ["exported_at", "source", "row_id", "on_hand", "avg_unit_cost", "suggested_price"]
-    merged = _newest_per_key(named, ["shop", "product"], ["exported_at", "source", "row_id"], keep)
-    flags = latest.select("shop", "latest_source")
-    return merged.join(flags, "shop", "left").select(
+    return merged_stock.join(latest.select("shop", "latest_source"), "shop", "left").select(
         "shop", "product", "source", "row_id", "exported_at", "on_hand", "avg_unit_cost",
         "suggested_price",
         F.coalesce(F.col("source") == F.col("latest_source"), F.lit(False)).alias("in_latest"))

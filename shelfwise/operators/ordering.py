@@ -8,6 +8,7 @@ through time:
   the shuffle, so every map task sends at most ``k`` rows per group.
 * :func:`positions` numbers every row of each group; a workbook sheet has a
   bounded number of rows, so one task can sort it.
+* :func:`numbered` numbers a whole table, which no single task could sort.
 * :func:`previous_in_order` finds each row's predecessor in a range-partitioned
   global sort and joins on the global index, so a long group is split across
   many tasks.
@@ -78,6 +79,11 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column | str]
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*_cols(order))).cast("bigint"))
 
 
+def numbered(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
+    """Number all rows from 1 by ``order`` (a total order), sorted over many tasks."""
+    return _global_index(df, [], order, None).withColumn(name, F.col("_gidx") + 1).drop("_gidx")
+
+
 def previous_in_order(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
                       carry: Sequence[str], prefix: str = "previous_",
                       partitions: int | None = None) -> DataFrame:

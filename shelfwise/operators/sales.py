@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import quantity, whole_days
-from shelfwise.operators.cleaning import z
+from shelfwise.operators.cleaning import SALES_TEXT_COLUMNS, z
 from shelfwise.operators.measures import known_products, line_margin, product_sales, zsum
 from shelfwise.operators.ordering import positions, previous_in_order, top_k
 
@@ -47,14 +47,13 @@ def weekly_figures(sales: DataFrame, week_year: str = "calendar") -> DataFrame:
 # ----------------------------------------------------------------- ledger
 
 
-def sales_ledger(sales_with_text: DataFrame) -> DataFrame:
-    """Every sales line of each export, newest first, with its computed margin."""
+def sales_ledger(sales_with_text: DataFrame, text: list[str] = SALES_TEXT_COLUMNS) -> DataFrame:
+    """Every sales line of each export, newest first, with its computed margin and the ``text`` columns."""
     lines = sales_with_text.withColumn("line_margin", line_margin().cast("decimal(38,6)"))
     order = [F.desc_nulls_last("ts"), F.asc("row_id")]
     return positions(lines, ["source"], order).select(
         "source", "row_id", "position", "ts", "product", "qty", "unit_price", "line_total",
-        "unit_cost", "unit_profit", "line_margin", "makeup", "profit_pct", "status",
-        "customer", "note")
+        "unit_cost", "unit_profit", "line_margin", *text)
 
 
 # ----------------------------------------------------------------- products

@@ -56,7 +56,7 @@ def product_name_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, root: str, extra: list[str] | None = None) -> DataFrame:
-    return exports.current_sales_merge(clean_sales(read_sale_rows(spark, root), extra), extra)
+    return exports.current_sales_merge(read_sale_rows(spark, root), extra)
 
 
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:

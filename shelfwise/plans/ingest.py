@@ -50,6 +50,12 @@ def workbook_stock_table(spark: SparkSession, root: str) -> DataFrame:
     return wb.stock_table(i.cells, i.headers, i.dropped)
 
 
+def workbook_stock_listing(spark: SparkSession, root: str) -> DataFrame:
+    """The stock sheet of each source's latest upload by product name, without empty columns."""
+    i = _ingested(spark, root)
+    return wb.stock_listing(i.cells, i.headers, i.dropped)
+
+
 def workbook_purchases_table(spark: SparkSession, root: str) -> DataFrame:
     """Typed purchase lines of each source's latest upload."""
     i = _ingested(spark, root)

@@ -17,9 +17,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.cleaning import clean_purchases, clean_sales, clean_stock
+from shelfwise.operators import catalog, inventory, kpis, rankings, sales
+from shelfwise.operators.cleaning import Store, clean_purchases, clean_sales, clean_stock
 from shelfwise.plans.ingest import ingest
-from shelfwise.session import read_if_present, table_tag, work_dir
+from shelfwise.session import read_if_present, stored, table_tag, work_dir
 from shelfwise.sources import workbooks as wb
 from shelfwise.sources.tables import RawSheets, read_raw_sheets, read_sheet_cells
 
@@ -109,3 +110,47 @@ def sheet_tables_load(spark: SparkSession, root: str) -> DataFrame:
 def workbook_ingest_run(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the decoded workbooks under ``root``; return the load log of every sheet version."""
     return ingest_workbooks(spark, read_sheet_cells(spark, root), _out(spark, root, "workbooks"))
+
+
+def write_dashboard(spark: SparkSession, cells: DataFrame, out: str) -> DataFrame:
+    """Ingest decoded workbooks and write every report of their dashboards under ``out``.
+
+    The reports are ``weekly_revenue`` and ``sales_ledger`` of the opening
+    month, ``stock_report``, ``top_stock``, ``stale_stock`` and
+    ``product_catalog``. All describe each source's latest upload and replace
+    those of earlier runs. Returns, and writes last, the ``dashboard`` table:
+    one row per source with its opening figures, best sellers and stale stock.
+    """
+    ingest_workbooks(spark, cells, f"{out}/tables")
+    uploads = stored(wb.latest_versions(cells).select("source", F.col("source").alias("shop"), F.col("modified_at").alias("exported_at")), "uploads")
+    stock, sold, bought = (spark.read.parquet(f"{out}/tables/{name}").join(uploads, "source") for name in ("stock", "sales", "purchases"))
+    store = Store(stock=stock, sales=sold, purchases=bought)
+
+    def written(report: DataFrame, name: str) -> DataFrame:
+        report.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    opening = stored(kpis.default_month_kpis(store), "opening")
+    opened = sold.join(opening.select("source", "month"), "source").where("month IS NULL OR month = month_key").drop("month")
+    written(sales.weekly_revenue(opened), "weekly_revenue")
+    written(sales.sales_ledger(opened, []), "sales_ledger")
+    written(inventory.stock_report(stock), "stock_report")
+    written(inventory.top_stock(stock), "top_stock")
+    written(catalog.catalog_cards(catalog.product_catalog(store)), "product_catalog")
+    stale = written(inventory.stale_stock(store), "stale_stock")
+
+    def products(ranked: DataFrame, name: str) -> DataFrame:
+        """The few ranked products of each source as a list."""
+        return ranked.groupBy("source").agg(F.array_sort(F.collect_list(F.struct("rank", "product"))).getField("product").alias(name))
+
+    figures = [F.coalesce(c, F.lit(0)).cast(kpis.KPI_FIGURES[c]).alias(c)
+               for c in ("revenue", "profit", "purchases", "stock_at_cost", "stock_at_price", "stock_units")]
+    lists = [F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("best_sellers", "stale")]
+    rows = (uploads.join(opening, "source", "left").join(products(rankings.best_sellers(sold), "best_sellers"), "source", "left")
+            .join(products(stale, "stale"), "source", "left"))
+    return written(rows.select("source", F.col("exported_at").alias("as_of"), "month", *figures, *lists), "dashboard")
+
+
+def workbook_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Opening figures, best sellers and stale stock of each workbook under ``root``; all its reports are written."""
+    return write_dashboard(spark, read_sheet_cells(spark, root), _out(spark, root, "dashboard"))

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as cat
-from shelfwise.operators import dashboard, exports, kpis, rankings, sales
+from shelfwise.operators import assortment, costing, dashboard, exports, kpis, rankings, sales
 from shelfwise.operators.cleaning import (SALES_TEXT_COLUMNS, clean_purchases, clean_sales,
                                           clean_stock)
+from shelfwise.operators.history import SalesHistory, StockHistory
 from shelfwise.plans.common import load_store
-from shelfwise.session import stored
+from shelfwise.session import stored, table_tag, work_dir
 from shelfwise.sources.tables import read_purchase_rows, read_sale_rows, read_stock_rows
 
 CATALOG_SEARCH_TERM = "película|fone"
@@ -132,6 +133,11 @@ def monthly_top_products(spark: SparkSession, root: str) -> DataFrame:
     return rankings.monthly_top_products(_sales(spark, root))
 
 
+def fifo_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Profit of every sales line by what its units were bought for, first in, first out."""
+    return costing.fifo_profit(_sales(spark, root), _purchases(spark, root))
+
+
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, profit, margin, units and lines per product of each export."""
     return sales.product_performance(_sales(spark, root))
@@ -239,13 +245,25 @@ def latest_export_per_shop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_sales_merge(spark: SparkSession, root: str) -> DataFrame:
-    """One sales line per (shop, row_id), later exports correcting earlier ones."""
-    return exports.current_sales_merge(_sales(spark, root))
+    """One sales line per (shop, row_id), later exports correcting earlier ones.
+
+    New exports are merged into a table that is kept in the shared folder.
+    """
+    history = SalesHistory(f"{work_dir(spark)}/merged/sales/{table_tag(root)}")
+    history.add_new(read_sale_rows(spark, root))
+    return history.read(spark)
 
 
 def current_stock_merge(spark: SparkSession, root: str) -> DataFrame:
-    """One stock row per (shop, product), newer exports overriding older ones."""
-    return exports.current_stock_merge(_stock(spark, root), latest_export_per_shop(spark, root))
+    """One stock row per (shop, product), newer exports overriding older ones.
+
+    New snapshots are merged into a table that is kept in the shared folder.
+    """
+    history = StockHistory(f"{work_dir(spark)}/merged/stock/{table_tag(root)}")
+    history.add_new(read_stock_rows(spark, root))
+    history.add_exports(read_sale_rows(spark, root), "sale_rows")
+    history.add_exports(read_purchase_rows(spark, root), "purchase_rows")
+    return history.read(spark)
 
 
 def export_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -277,8 +295,16 @@ def chain_best_sellers(spark: SparkSession, root: str) -> DataFrame:
     return rankings.chain_best_sellers(_latest_sales(spark, root))
 
 
+def assortment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for each shop that sell in the most other shops and that it does not carry."""
+    latest = stored(latest_export_per_shop(spark, root), "latest-exports")
+    sources = latest.select(F.col("latest_source").alias("source"))
+    return assortment.assortment_gaps(latest, clean_sales(read_sale_rows(spark, root).join(sources, "source", "left_semi")),
+                                      clean_stock(read_stock_rows(spark, root).join(sources, "source", "left_semi")))
+
+
 def _merged_with_customer(spark: SparkSession, root: str) -> DataFrame:
-    return exports.current_sales_merge(_sales(spark, root, ["customer"]), ["customer"])
+    return exports.current_sales_merge(read_sale_rows(spark, root), ["customer"])
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:

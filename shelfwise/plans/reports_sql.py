@@ -357,3 +357,33 @@ n AS (SELECT *, lower(array_to_string(regexp_split_to_array(trim(nfc_normalize(p
              AS normal FROM t)
 SELECT shop, normal, list_sort(list(DISTINCT product)) AS variants, count(*) AS lines
 FROM n GROUP BY shop, normal HAVING count(DISTINCT product) >= 2"""
+
+FIFO_PROFIT_SQL = W + """
+s AS (SELECT *, sum(qty) OVER (PARTITION BY source, product ORDER BY ts, row_id) AS last_unit FROM sales
+      WHERE product IS NOT NULL AND ts IS NOT NULL AND qty > 0),
+p AS (SELECT *, sum(qty) OVER (PARTITION BY source, product ORDER BY ts, row_id) AS last_unit FROM purchases
+      WHERE product IS NOT NULL AND ts IS NOT NULL AND qty > 0),
+shared AS (SELECT s.source, s.row_id, p.unit_cost,
+                  least(s.last_unit, p.last_unit) - greatest(s.last_unit - s.qty, p.last_unit - p.qty) AS units
+           FROM s JOIN p ON s.source = p.source AND s.product = p.product
+                        AND s.last_unit - s.qty < p.last_unit AND p.last_unit - p.qty < s.last_unit),
+m AS (SELECT source, row_id, sum(units) AS matched, sum(units * unit_cost) AS cost FROM shared GROUP BY ALL),
+f AS (SELECT s.*, qty - coalesce(matched, 0) AS unmatched,
+             coalesce(cost, 0) + (qty - coalesce(matched, 0)) * coalesce(unit_cost, 0) AS fifo_cost
+      FROM s LEFT JOIN m USING (source, row_id))
+SELECT source, row_id, product, ts, qty, CAST(unmatched AS BIGINT), CAST(fifo_cost AS DECIMAL(38,6)),
+       CAST(coalesce(line_total, 0) - fifo_cost AS DECIMAL(38,6)) FROM f"""
+
+ASSORTMENT_GAPS_SQL = W + """
+e AS (SELECT shop, source, exported_at FROM sale_rows UNION SELECT shop, source, exported_at FROM purchase_rows
+      UNION SELECT shop, source, exported_at FROM stock_rows),
+latest AS (SELECT shop, arg_max(source, (exported_at, source)) AS source FROM e GROUP BY shop),
+named AS (SELECT shop, product, qty AS units, true AS sold FROM sales SEMI JOIN latest USING (source)
+          UNION ALL SELECT shop, product, 0, false FROM stock SEMI JOIN latest USING (source)),
+carried AS (SELECT shop, lower(array_to_string(regexp_split_to_array(trim(nfc_normalize(product), ' '), '\\s+'), ' ')) AS product,
+                   units, sold FROM named WHERE product IS NOT NULL),
+ranking AS (SELECT product, count(DISTINCT shop) AS shops, sum(units) AS units FROM carried
+            WHERE sold AND product <> '' GROUP BY product),
+missing AS (SELECT latest.shop, ranking.* FROM latest CROSS JOIN ranking ANTI JOIN carried USING (shop, product)),
+r AS (SELECT *, row_number() OVER (PARTITION BY shop ORDER BY shops DESC, units DESC, product) AS rank FROM missing)
+SELECT shop, rank, product, shops, CAST(units AS BIGINT) FROM r WHERE rank <= 10"""

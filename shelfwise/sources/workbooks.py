@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import MONEY, money, month_key, quantity, sheet_timestamp
 from shelfwise.operators.cleaning import z
+from shelfwise.operators.ordering import positions
 
 SHEET_KEY = ["source", "modified_at", "sheet"]
 HEADER_SEARCH_ROWS = 12
@@ -182,8 +183,8 @@ def sales_table(cells: DataFrame, headers: DataFrame, dropped: DataFrame) -> Dat
                         "qty", "unit_price", "line_total", "unit_cost", "unit_profit")
 
 
-def stock_table(cells: DataFrame, headers: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Typed stock rows from the ESTOQUE sheet of each source's latest upload.
+def _stock_layout(headers: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Field positions of each ESTOQUE sheet, with its kept header names.
 
     Without a PRODUTO column, the leftmost column not taken by another field
     holds the product name.
@@ -195,9 +196,12 @@ def stock_table(cells: DataFrame, headers: DataFrame, dropped: DataFrame) -> Dat
     taken = F.array_compact(F.array("_on_hand", "_avg_unit_cost", "_suggested_price"))
     free = F.filter(F.sequence(F.lit(0), F.size("kept") - 1),
                     lambda i: F.get(F.col("kept"), i).isNotNull() & ~F.array_contains(taken, i))
-    layout = fields.withColumn(
-        "_product", F.coalesce("_product", F.when(F.size(free) > 0, F.get(free, 0)))).drop("kept")
-    rows = _sheet_rows(cells, "ESTOQUE", layout)
+    return fields.withColumn("_product", F.coalesce("_product", F.when(F.size(free) > 0, F.get(free, 0))))
+
+
+def stock_table(cells: DataFrame, headers: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Typed stock rows from the ESTOQUE sheet of each source's latest upload."""
+    rows = _sheet_rows(cells, "ESTOQUE", _stock_layout(headers, dropped))
     zero = F.lit(0).cast(MONEY)
     return rows.select(
         "source", "row_id", _cell("_product").alias("product"),
@@ -206,6 +210,20 @@ def stock_table(cells: DataFrame, headers: DataFrame, dropped: DataFrame) -> Dat
         F.coalesce(money(_cell("_suggested_price")), zero).alias("suggested_price"))
 
 
+def stock_listing(cells: DataFrame, headers: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The ESTOQUE sheet of each source's latest upload by product name, without empty columns.
+
+    ``names`` holds the sheet's own column names and ``values`` the row's texts
+    below them; rows are numbered from 1, those without a product last.
+    """
+    rows = _sheet_rows(cells, "ESTOQUE", _stock_layout(headers, dropped))
+    shown = F.filter(F.sequence(F.lit(0), F.size("kept") - 1), lambda i: F.get(F.col("kept"), i).isNotNull())
+    listed = rows.select("source", "row_id", _cell("_product").alias("product"), F.array_compact("kept").alias("names"),
+                         F.transform(shown, lambda i: F.get(F.col("cells"), i)).alias("values"))
+    return positions(listed, ["source"], [F.asc_nulls_last("product"), F.asc("row_id")]).select(
+        "source", "position", "row_id", "product", "names", "values")
+
+
 def purchases_table(cells: DataFrame, headers: DataFrame, dropped: DataFrame) -> DataFrame:
     """Typed purchase lines from the COMPRAS sheet of each source's latest upload.
 

@@ -1,10 +1,11 @@
 """Streaming jobs: merged sales and stock, daily and weekly revenue, export KPIs,
 late lines, export changes and incremental workbook ingestion.
 
-Each job lands its input stream in a log table under ``out`` (see
-:mod:`shelfwise.streaming.logs`) and returns the maintained result read
-from it. Running a job again on the same ``out`` resumes from its
-checkpoint and picks up only new files.
+Merged sales, merged stock and uploaded workbooks are merged batch by batch
+into tables under ``out`` (see :mod:`shelfwise.operators.history`). Jobs that
+compare whole exports land them in a log there first (see
+:mod:`shelfwise.streaming.logs`). Running a job again on the same ``out``
+resumes from its checkpoint and picks up only new files.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import exports, kpis
 from shelfwise.operators.cleaning import Store, clean_purchases, clean_sales, clean_stock, z
+from shelfwise.operators.history import SalesHistory, StockHistory, uploaded_cells
 from shelfwise.operators.measures import zsum
 from shelfwise.session import read_if_present
 from shelfwise.sources import workbooks as wb
-from shelfwise.streaming.logs import land, read_log
+from shelfwise.streaming.logs import FILES_PER_BATCH, land, read_log, run_available, stream_table
 
 WATERMARK_DAYS = 60
 
@@ -30,15 +32,27 @@ def _landed(spark: SparkSession, root: str, out: str, name: str) -> DataFrame:
     return read_log(spark, name, log)
 
 
-def merged_sales(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """The merged sales table kept from the stream of exports."""
-    return exports.current_sales_merge(clean_sales(_landed(spark, root, out, "sale_rows")))
+def merged_sales(spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The merged sales table, after merging the exports that arrived since the last call."""
+    history = SalesHistory(f"{out}/merged")
+    run_available(stream_table(spark, root, "sale_rows", files_per_batch), f"{out}/checkpoints/merged_sales",
+                  lambda rows, _: history.add(rows))
+    return history.read(spark)
 
 
-def merged_stock(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """The current stock table kept from the stream of stock snapshots."""
-    stock = clean_stock(_landed(spark, root, out, "stock_rows"))
-    return exports.current_stock_merge(stock, exports.latest_export_per_shop(stock))
+def merged_stock(spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The current stock table, after merging the snapshots that arrived since the last call.
+
+    Sales and purchases only tell which exports a shop has, so of them only
+    the columns that name an export are read.
+    """
+    history = StockHistory(f"{out}/merged")
+    run_available(stream_table(spark, root, "stock_rows", files_per_batch), f"{out}/checkpoints/merged_stock",
+                  lambda rows, _: history.add(rows))
+    for name in ("sale_rows", "purchase_rows"):
+        named = stream_table(spark, root, name, files_per_batch).select("shop", "source", "exported_at")
+        run_available(named, f"{out}/checkpoints/exports_{name}", lambda rows, _, name=name: history.add_exports(rows, name))
+    return history.read(spark)
 
 
 def daily_revenue(merged: DataFrame) -> DataFrame:
@@ -109,13 +123,15 @@ def export_changes(spark: SparkSession, root: str, out: str) -> DataFrame:
     return exports.export_changes(_landed(spark, root, out, "sale_rows"))
 
 
-def incremental_workbooks(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+def incremental_workbooks(spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> dict[str, DataFrame]:
     """Typed stock, sales and purchases tables kept from a stream of decoded workbooks.
 
-    Every upload lands in the log; only the latest upload of each source is
-    read into the tables, so a newer version replaces the source's rows.
+    The newest upload of each source replaces all its earlier rows.
     """
-    cells = _landed(spark, root, out, "sheet_cells")
+    kept = uploaded_cells(f"{out}/merged")
+    run_available(stream_table(spark, root, "sheet_cells", files_per_batch), f"{out}/checkpoints/merged_cells",
+                  lambda rows, _: kept.merge(rows))
+    cells = kept.read(spark)
     headers = wb.sheet_headers(cells)
     dropped = wb.dropped_columns(cells, headers)
     return {

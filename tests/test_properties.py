@@ -68,7 +68,7 @@ def test_previous_in_order_matches_lag(spark, small_dir):
 
 def test_streaming_merge_equals_batch_and_replays(spark, small_dir):
     out = tempfile.mkdtemp(prefix="stream-")
-    batch = exports.current_sales_merge(clean_sales(read_sale_rows(spark, small_dir)))
+    batch = exports.current_sales_merge(read_sale_rows(spark, small_dir))
     first = jobs.merged_sales(spark, small_dir, out)
     assert first.exceptAll(batch).count() == 0 and batch.exceptAll(first).count() == 0
     again = jobs.merged_sales(spark, small_dir, out)  # restart: nothing new is read
@@ -136,7 +136,7 @@ def test_name_clusters_brute_force(spark, small_dir, odd_dir, which):
 
 
 def test_approximate_answers_within_bounds(spark, small_dir):
-    merged = exports.current_sales_merge(clean_sales(read_sale_rows(spark, small_dir), ["customer"]),
+    merged = exports.current_sales_merge(read_sale_rows(spark, small_dir),
                                          ["customer"])
     est = {(r.shop, r.month_key): r.customers_estimate
            for r in checks.approx_distinct_customers(spark, small_dir).collect()}
