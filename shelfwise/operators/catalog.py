@@ -141,15 +141,16 @@ def page_summary(stock: DataFrame, page: int, size: int) -> DataFrame:
         F.least(F.greatest(F.lit(page), F.lit(1)).cast("bigint"), pages).alias("page"))
 
 
-def catalog_page(catalog: DataFrame, page: int = 2, size: int = 12) -> DataFrame:
+def catalog_page(catalog: DataFrame, stock: DataFrame, page: int = 2, size: int = 12) -> DataFrame:
     """One page of each export's catalog sorted by name, clamped to the last page.
 
     Only the first ``page * size`` cards per export are ranked (a group
-    limit applied before the shuffle), never a whole export.
+    limit applied before the shuffle), never a whole export. ``stock`` holds
+    the rows that the cards stand for, which are quicker to count.
     """
     order = [F.asc_nulls_last("product"), F.asc("row_id")]
     head = top_k(catalog, ["source"], order, page * size, rank_col="position")
-    summary = page_summary(catalog, page, size).select("source", F.col("page").cast("int").alias("page"))
+    summary = page_summary(stock, page, size).select("source", F.col("page").cast("int").alias("page"))
     shown = head.join(summary, "source")
     first = (F.col("page") - 1) * size + 1
     return shown.where((F.col("position") >= first) & (F.col("position") < first + size)).select(

@@ -34,15 +34,15 @@ def latest_export_per_shop(*tables: DataFrame) -> DataFrame:
              F.col("_latest.exported_at").alias("exported_at"), "exports")
 
 
-def latest_lines(typed: DataFrame, *tables: DataFrame) -> DataFrame:
-    """Lines of ``typed`` that belong to their shop's latest export.
+def latest_lines(lines: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Raw or typed ``lines`` that belong to their shop's latest export.
 
-    The latest export is chosen over ``tables`` (default: ``typed`` itself).
+    The latest export is chosen over ``tables`` (default: ``lines`` itself).
     One row per shop, so the semi join broadcasts when it is small.
     """
-    latest = latest_export_per_shop(*(tables or (typed,))).select(
+    latest = latest_export_per_shop(*(tables or (lines,))).select(
         F.col("latest_source").alias("source"))
-    return typed.join(latest, "source", "left_semi")
+    return lines.join(latest, "source", "left_semi")
 
 
 def _newest_per_key(df: DataFrame, key: list[str], rank: list[str], keep: list[str]) -> DataFrame:

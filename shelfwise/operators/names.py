@@ -6,28 +6,32 @@ rows), so the Python step that normalizes Unicode runs once per name, in
 Arrow batches.
 
 Clusters link names within edit distance 2. Candidate pairs come from an
-exact blocking rule instead of comparing all pairs: split a name into three
-segments; a name within two edits of it must contain one of those segments
-unchanged, shifted by at most two positions (pigeonhole on the edits). Each
-name emits three index keys and 75 probe keys; only matching pairs are
-verified with Spark's ``levenshtein``.
+exact blocking rule instead of comparing all pairs: split a name into four
+segments; a name within two edits of it must contain two of them unchanged.
+Inserted and deleted characters before, between and after the two shift them,
+by two places altogether. So a key covers half of a name, and names that only
+share a common word do not meet. Each name emits six index keys and 150 probe
+keys; only matching pairs are verified with Spark's ``levenshtein``.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from functools import reduce
+from itertools import combinations, product
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from shelfwise.session import cut_lineage
+from shelfwise.operators.components import components
+from shelfwise.session import stored
 
 MIN_CLUSTER_LENGTH = 8
 MAX_EDITS = 2
+SEGMENTS = MAX_EDITS + 2
 
 
 @pandas_udf(StringType())
@@ -61,81 +65,44 @@ def product_name_variants(texts: DataFrame) -> DataFrame:
     return grouped.where(F.size("variants") >= 2).select("shop", "normal", "variants", "lines")
 
 
-def _segments(length: F.Column, i: int) -> tuple[F.Column, F.Column]:
-    """1-based start and length of segment ``i`` (0..2) of a name of ``length``."""
-    parts = MAX_EDITS + 1
-    base = F.floor(length / parts).cast("int")
-    rem = (length % parts).cast("int")
-    longer_from = parts - rem
-    seg_len = base + F.when(F.lit(i) >= longer_from, 1).otherwise(0)
-    start = F.lit(i) * base + F.greatest(F.lit(0), F.lit(i) - longer_from) + 1
-    return start, seg_len
+def _segment(length: Column, i: int) -> tuple[Column, Column]:
+    """1-based start and length of segment ``i`` of a name of ``length``; the last ones take the rest."""
+    base, longer_from = F.floor(length / SEGMENTS).cast("int"), SEGMENTS - length % SEGMENTS
+    return F.lit(i) * base + F.greatest(F.lit(0), F.lit(i) - longer_from) + 1, base + (longer_from <= i).cast("int")
+
+
+def _pair_keys(length: Column, before: Column, between: Column) -> Column:
+    """One key for each two segments of a name of ``length``, read from ``normal`` at shifted places."""
+    keys = []
+    for i, j in combinations(range(SEGMENTS), 2):
+        (start_i, size_i), (start_j, size_j) = _segment(length, i), _segment(length, j)
+        keys.append(F.xxhash64(length, F.lit(i), F.lit(j), F.substring("normal", start_i + before, size_i),
+                               F.substring("normal", start_j + before + between, size_j)))
+    return F.explode(F.array(*keys)).alias("key")
 
 
 def similar_pairs(normals: DataFrame) -> DataFrame:
     """Pairs (a < b) of a shop's normal forms within two edits, both of 8+ characters."""
-    names = (normals.where(F.length("normal") >= MIN_CLUSTER_LENGTH)
-             .select("shop", "normal", F.length("normal").alias("len")))
-    index_parts = []
-    for i in range(MAX_EDITS + 1):
-        start, seg_len = _segments(F.col("len"), i)
-        index_parts.append(names.select(
-            "shop", F.col("len").alias("klen"), F.lit(i).alias("seg"),
-            F.substring("normal", start, seg_len).alias("piece"),
-            F.col("normal").alias("a")))
-    index = reduce(lambda x, y: x.unionByName(y), index_parts)
-
-    probe_parts = []
-    shifts = F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS)))
-    lengths = names.select("shop", "normal", "len", shifts.alias("dl")).withColumn(
-        "klen", F.col("len") + F.col("dl")).where(F.col("klen") >= MIN_CLUSTER_LENGTH)
-    moved = lengths.select("shop", "normal", "klen", shifts.alias("shift"))
-    for i in range(MAX_EDITS + 1):
-        start, seg_len = _segments(F.col("klen"), i)
-        at = start + F.col("shift")
-        probe_parts.append(moved.where(
-            (at >= 1) & (at + seg_len - 1 <= F.length("normal"))).select(
-            "shop", "klen", F.lit(i).alias("seg"),
-            F.substring("normal", at, seg_len).alias("piece"),
-            F.col("normal").alias("b")))
-    probes = reduce(lambda x, y: x.unionByName(y), probe_parts)
-
-    candidates = (index.join(probes, ["shop", "klen", "seg", "piece"])
-                  .where(F.col("a") != F.col("b"))
-                  .select("shop", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                  .distinct())
-    return candidates.where(F.levenshtein("a", "b", MAX_EDITS).between(0, MAX_EDITS))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, key: str = "shop") -> DataFrame:
-    """Label every node with the smallest node of its component (min-label propagation).
-
-    ``nodes`` has (key, node); ``edges`` has (key, a, b). Each round joins the
-    labels over the edges and keeps the smaller label; the loop ends when no
-    label changes. Lineage is cut each round (see :func:`cut_lineage`).
-    """
-    labels = nodes.select(key, "node", F.col("node").alias("label"))
-    both = edges.select(key, F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(key, F.col("b").alias("src"), F.col("a").alias("dst")))
-    while True:
-        offered = (both.join(labels.withColumnRenamed("node", "src"), [key, "src"])
-                   .select(key, F.col("dst").alias("node"), F.col("label").alias("offer")))
-        updated = (labels.join(offered.groupBy(key, "node").agg(F.min("offer").alias("offer")),
-                               [key, "node"], "left")
-                   .select(key, "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed"))
-                   .transform(cut_lineage))
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+    names = normals.where(F.length("normal") >= MIN_CLUSTER_LENGTH).select("shop", "normal", F.length("normal").alias("len"))
+    index = names.select("shop", F.col("normal").alias("a"), _pair_keys(F.col("len"), F.lit(0), F.lit(0)))
+
+    reach = range(-MAX_EDITS, MAX_EDITS + 1)
+    moves = [F.struct(*(F.lit(n).alias(name) for n, name in zip(move, ("before", "between", "after"))))
+             for move in product(reach, repeat=3) if sum(map(abs, move)) <= MAX_EDITS]
+    moved = names.withColumn("move", F.explode(F.array(*moves)))
+    other_length = (F.col("len") - F.col("move.before") - F.col("move.between") - F.col("move.after")).cast("int")
+    probes = moved.select("shop", F.col("normal").alias("b"), _pair_keys(other_length, F.col("move.before"), F.col("move.between")))
+
+    # Keys are hashes; the distance decides, so a collision adds no pair.
+    return (index.join(probes, ["shop", "key"]).where("a < b").select("shop", "a", "b").distinct()
+            .where(F.levenshtein("a", "b", MAX_EDITS).between(0, MAX_EDITS)))
 
 
 def product_name_clusters(texts: DataFrame) -> DataFrame:
     """Clusters of a shop's normal forms linked by up to two edits, chains included."""
-    normals = name_forms(texts).select("shop", "normal").distinct()
-    pairs = similar_pairs(normals)
-    labels = connected_components(normals.select("shop", F.col("normal").alias("node")), pairs)
-    sizes = labels.groupBy("shop", "label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, ["shop", "label"]).select(
-        "shop", F.col("node").alias("normal"), F.col("label").alias("cluster"), "size")
+    normals = stored(name_forms(texts).select("shop", "normal").distinct(), "names")
+    links = similar_pairs(normals).select(F.struct("shop", F.col("a").alias("normal")).alias("a"), F.struct("shop", F.col("b").alias("normal")).alias("b"))
+    roots = components(links).select("node.shop", "node.normal", F.col("root.normal").alias("cluster"))
+    labels = normals.join(roots, ["shop", "normal"], "left").withColumn("cluster", F.coalesce("cluster", "normal"))
+    sizes = labels.groupBy("shop", "cluster").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, ["shop", "cluster"]).select("shop", "normal", "cluster", "size")

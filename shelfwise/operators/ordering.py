@@ -9,14 +9,14 @@ through time:
 * :func:`positions` numbers every row of each group; a workbook sheet has a
   bounded number of rows, so one task can sort it.
 * :func:`numbered` numbers a whole table, which no single task could sort.
-* :func:`previous_in_order` finds each row's predecessor in a range-partitioned
-  global sort and joins on the global index, so a long group is split across
-  many tasks.
+* :func:`previous_in_order` finds each row's predecessor in a sort that splits
+  a long group over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,30 +43,15 @@ def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], k:
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def _global_index(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
-                  partitions: int | None) -> DataFrame:
-    """Add ``_gidx``, the 0-based index of each row in the (group, order) sort."""
-    keys = [F.col(g).asc_nulls_last() for g in group] + _cols(order)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The sorted rows feed three passes (partition counts, group starts and
-    # the final join); they are written once to the shared folder.
-    ranged = stored(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()), "ordered")
-    # monotonically_increasing_id puts the partition id in the upper 31 bits
-    # and the row's index inside its partition in the lower 33 bits.
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    ).fillna(0, ["_offset"])
-    return (ranged.join(F.broadcast(offsets), "_pid")
-            .withColumn("_gidx", F.col("_offset") + local)
-            .drop("_pid", "_mid", "_offset"))
+def _ranged(df: DataFrame, keys: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` sorted by ``keys`` over many tasks, with the part (``_pid``) and the place (``_mid``) of each row.
+
+    Several passes read the sorted rows, so they are written once to the shared folder.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                  .withColumn("_pid", F.spark_partition_id())
+                  .withColumn("_mid", F.monotonically_increasing_id()), "ordered")
 
 
 def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
@@ -81,7 +66,14 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 
 def numbered(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Number all rows from 1 by ``order`` (a total order), sorted over many tasks."""
-    return _global_index(df, [], order, None).withColumn(name, F.col("_gidx") + 1).drop("_gidx")
+    ranged = _ranged(df, _cols(order))
+    # monotonically_increasing_id counts from the part's number shifted by 33 bits.
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per part: bounded by the number of parts, safe to broadcast.
+    offsets = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return ranged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_offset") + local + 1).drop("_pid", "_mid", "_offset")
 
 
 def previous_in_order(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
@@ -90,20 +82,16 @@ def previous_in_order(df: DataFrame, group: Sequence[str], order: Sequence[Colum
     """Attach the ``carry`` columns of each row's predecessor in its group.
 
     The predecessor is the row just before in the (group, order) sort; the
-    first row of a group gets nulls. Equivalent to ``lag`` over a window.
+    first row of a group gets nulls. Equivalent to ``lag`` over a window, but
+    a large group is split over many tasks: each looks back inside its part
+    of the sort, and only the last row of each part is carried to the next.
     """
-    indexed = _global_index(df, group, order, partitions)
-    prev = indexed.select(
-        (F.col("_gidx") + 1).alias("_next"),
-        *[F.col(g).alias(f"_pg_{g}") for g in group],
-        *[F.col(c).alias(f"{prefix}{c}") for c in carry],
-    )
-    joined = indexed.join(prev, indexed["_gidx"] == prev["_next"], "left")
-    same = F.lit(True)
-    for g in group:
-        same = same & F.col(g).eqNullSafe(F.col(f"_pg_{g}"))
-    out = joined.select(
-        *[F.col(c) for c in indexed.columns if c != "_gidx"],
-        *[F.when(same, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in carry],
-    )
-    return out
+    ranged = _ranged(df, [F.col(g).asc_nulls_last() for g in group] + _cols(order), partitions)
+    row = F.struct(*group, *(F.col(c).alias(f"{prefix}{c}") for c in carry))
+    # One row per part: bounded by the number of parts, safe to broadcast.
+    ends = ranged.groupBy("_pid").agg(F.max_by(row, "_mid").alias("_end")).select(
+        "_pid", F.lag("_end").over(Window.orderBy("_pid")).alias("_end"))
+    inside = F.lag(row).over(Window.partitionBy("_pid").orderBy("_mid"))
+    joined = ranged.join(F.broadcast(ends), "_pid").withColumn("_previous", F.coalesce(inside, "_end"))
+    same = reduce(lambda a, b: a & b, (F.col(g).eqNullSafe(F.col(f"_previous.{g}")) for g in group))
+    return joined.select(*df.columns, *(F.when(same, F.col(f"_previous.{prefix}{c}")).alias(f"{prefix}{c}") for c in carry))

@@ -71,8 +71,7 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_chain_heavy_products(spark: SparkSession, root: str) -> DataFrame:
     """Product names holding at least 0.1% of all units across shops' latest exports."""
-    latest = exports.latest_lines(clean_sales(read_sale_rows(spark, root)))
-    return approx.heavy_products(latest)
+    return approx.heavy_products(clean_sales(exports.latest_lines(read_sale_rows(spark, root))))
 
 
 def sample_sales_audit(spark: SparkSession, root: str) -> DataFrame:

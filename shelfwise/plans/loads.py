@@ -62,19 +62,17 @@ def load_summary(raw: RawSheets) -> DataFrame:
 def load_sheet_tables(spark: SparkSession, raw: RawSheets, out: str) -> DataFrame:
     """Clean and write the exports not loaded yet; return the summary of all loads."""
     summary_path = os.path.join(out, "summary")
-    summary = load_summary(raw)
     done = read_if_present(spark, summary_path)
-    pending = summary if done is None else summary.join(done.select("source"), "source", "left_anti")
-    pending = pending.cache()
-    if pending.limit(1).count() > 0:
+    if done is not None:
+        loaded = done.select("source")
+        raw = RawSheets(*(t.join(loaded, "source", "left_anti") for t in (raw.stock, raw.sales, raw.purchases)))
+    pending = stored(load_summary(raw), "pending-loads")
+    if not pending.isEmpty():
         tag = _tag(pending.select("source"), ["source"])
-        keys = pending.select("source")
-        _write(clean_stock(raw.stock.join(keys, "source", "left_semi")), os.path.join(out, "stock"), tag)
-        _write(clean_sales(raw.sales.join(keys, "source", "left_semi")), os.path.join(out, "sales"), tag)
-        _write(clean_purchases(raw.purchases.join(keys, "source", "left_semi")),
-               os.path.join(out, "purchases"), tag)
+        _write(clean_stock(raw.stock), os.path.join(out, "stock"), tag)
+        _write(clean_sales(raw.sales), os.path.join(out, "sales"), tag)
+        _write(clean_purchases(raw.purchases), os.path.join(out, "purchases"), tag)
         _write(pending, summary_path, tag)
-    pending.unpersist()
     return spark.read.parquet(summary_path).drop(BATCH)
 
 

@@ -200,7 +200,7 @@ def catalog_overstock_unsold(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_page(spark: SparkSession, root: str) -> DataFrame:
     """Page two of each export's catalog by name, twelve cards per page."""
-    return cat.catalog_page(_catalog(spark, root), CATALOG_PAGE, CATALOG_PAGE_SIZE)
+    return cat.catalog_page(_catalog(spark, root), _stock(spark, root), CATALOG_PAGE, CATALOG_PAGE_SIZE)
 
 
 def catalog_browse(spark: SparkSession, root: str) -> DataFrame:
@@ -281,8 +281,7 @@ def repeated_load_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest_sales(spark: SparkSession, root: str) -> DataFrame:
-    typed = _sales(spark, root)
-    return exports.latest_lines(typed)
+    return clean_sales(exports.latest_lines(read_sale_rows(spark, root)))
 
 
 def shop_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:

@@ -82,8 +82,3 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 def table_tag(root: str) -> str:
     """A short name for the tables under ``root``, the same wherever a job starts."""
     return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared folder and drop its lineage, for iterative jobs."""
-    return stored(df, "step")

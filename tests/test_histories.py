@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from shelfwise.operators import names
 from shelfwise.operators.history import SalesHistory
 from shelfwise.plans import ingest, loads, reports
 from shelfwise.session import new_folder
@@ -95,3 +96,13 @@ def test_dashboard_covers_every_workbook(spark, small_dir):
     empty = cells.where("sheet = 'RESUMO'").limit(1)
     only = loads.write_dashboard(spark, empty, out).first()
     assert only["revenue"] == 0 and only["best_sellers"] == [] and only["stale"] == [] and only["month"] is None
+
+
+def test_long_chain_of_names_is_one_cluster(spark):
+    # Invented names: each differs from the next in two letters, so only the whole chain links the ends.
+    chain = ["".join("b" if j < 2 * i else "a" for j in range(120)) for i in range(60)]
+    rows = [("s", n) for n in chain] + [("other", chain[0]), ("other", chain[2])]
+    texts = spark.createDataFrame([("sale_rows", "x", i, *r) for i, r in enumerate(rows)], "table string, source string, row_id long, shop string, product string")
+    got = {(r["shop"], r["normal"]): (r["cluster"], r["size"]) for r in names.product_name_clusters(texts).collect()}
+    assert {got["s", n] for n in chain} == {(chain[0], 60)}
+    assert got["other", chain[0]] == (chain[0], 1) and got["other", chain[2]] == (chain[2], 1)
