@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import SALES_INPUT, sales_column_presence, typed_sales
+from shelfwise.operators.ordering import top_k
 
 
 def exports_of(*tables: DataFrame) -> DataFrame:
@@ -45,23 +46,14 @@ def latest_lines(lines: DataFrame, *tables: DataFrame) -> DataFrame:
     return lines.join(latest, "source", "left_semi")
 
 
-def _newest_per_key(df: DataFrame, key: list[str], rank: list[str], keep: list[str]) -> DataFrame:
-    """For each key, the row with the greatest ``rank`` tuple (map-side reduced)."""
-    packed = F.struct(*[F.col(c) for c in rank + [c for c in keep if c not in rank]])
-    best = df.groupBy(*key).agg(F.max(packed).alias("_best"))
-    return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in keep])
-
-
 def newest_sale_rows(raw_sales: DataFrame) -> DataFrame:
     """One raw row per (shop, row_id): the one from the newest export holding it."""
-    keep = [c for c in raw_sales.columns if c not in ("shop", "row_id")]
-    return _newest_per_key(raw_sales, ["shop", "row_id"], ["exported_at", "source"], keep)
+    return top_k(raw_sales, ["shop", "row_id"], [F.desc("exported_at"), F.desc("source")], 1).drop("rank")
 
 
 def newest_stock_rows(raw_stock: DataFrame) -> DataFrame:
     """One raw row per (shop, product): the last one in the newest export holding it."""
-    keep = [c for c in raw_stock.columns if c not in ("shop", "product")]
-    return _newest_per_key(raw_stock, ["shop", "product"], ["exported_at", "source", "row_id"], keep)
+    return top_k(raw_stock, ["shop", "product"], [F.desc("exported_at"), F.desc("source"), F.desc("row_id")], 1).drop("rank")
 
 
 MERGED_SALES_COLUMNS = ["shop", "row_id", "source", "exported_at", "ts", "month_key", "product", "qty",

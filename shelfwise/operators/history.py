@@ -27,15 +27,16 @@ class SalesHistory:
     """Every shop's sales lines, each as its newest export has it, in tables under ``path``."""
 
     path: str
+    buckets: int = 16
 
     @property
     def lines(self) -> MergedTable:
-        return MergedTable(f"{self.path}/lines", SALE_ROWS_SCHEMA, "shop", exports.newest_sale_rows)
+        return MergedTable(f"{self.path}/lines", SALE_ROWS_SCHEMA, "shop", exports.newest_sale_rows, self.buckets)
 
     @property
     def columns(self) -> MergedTable:
         """Which exports type totals and profits at all; also tells which exports were merged."""
-        return MergedTable(f"{self.path}/columns", "source string, _has_total boolean, _has_profit boolean", "source", _presence)
+        return MergedTable(f"{self.path}/columns", "source string, _has_total boolean, _has_profit boolean", "source", _presence, 4)
 
     def add(self, raw_sales: DataFrame) -> None:
         """Merge sales rows, also of exports that were merged before."""
@@ -56,16 +57,17 @@ class StockHistory:
     """Every shop's products, each as its newest snapshot has it, in tables under ``path``."""
 
     path: str
+    buckets: int = 16
 
     @property
     def rows(self) -> MergedTable:
-        return MergedTable(f"{self.path}/rows", STOCK_ROWS_SCHEMA, "shop", exports.newest_stock_rows)
+        return MergedTable(f"{self.path}/rows", STOCK_ROWS_SCHEMA, "shop", exports.newest_stock_rows, self.buckets)
 
     @property
     def exports(self) -> MergedTable:
         """The exports seen, by the sheet they were seen in."""
         return MergedTable(f"{self.path}/exports", "shop string, source string, exported_at timestamp_ntz, sheet string", "source",
-                           DataFrame.distinct)
+                           DataFrame.distinct, 4)
 
     def add_exports(self, raw: DataFrame, sheet: str) -> None:
         """Note the exports that hold ``raw`` rows of ``sheet``."""

@@ -24,13 +24,17 @@ from shelfwise.session import read_if_present
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table at ``path`` whose rows are reduced by ``newest`` and placed by ``key``."""
+    """A table at ``path`` whose rows are reduced by ``newest`` and placed by ``key``.
+
+    More ``buckets`` mean less to rewrite when few keys change. Their number
+    must stay the same for the life of a table.
+    """
 
     path: str
     schema: str
     key: str
     newest: Callable[[DataFrame], DataFrame]
-    buckets: int = 64
+    buckets: int = 16
 
     def _versions(self, spark: SparkSession) -> dict[int, int]:
         """The live version of each bucket; at most ``buckets`` entries."""
