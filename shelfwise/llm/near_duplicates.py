@@ -10,9 +10,13 @@ Why paths find similar sets. Of the union of two sets with similarity s, the
 1 - s that are not shared cut the shared ones into runs, and for s >= 0.7 one
 run has ``PATH`` elements or reaches an end, which counts as one more
 element. A set that needs no more than ``PATHS`` keys for that gives them
-all, so no match is missed. A larger one gives its first ``PATHS`` keys; as the order
-is random with respect to the texts, two sets at the least similarity have no
-common key among them with a probability under 1e-9 for 0.85 and 1e-8 for 0.8.
+all, so no match is missed. A larger one gives its first ``PATHS`` keys. If
+most of it is common shingles, it gives as many from a walk through those
+alone: two such sets can differ in all their rare shingles and still match,
+but then their common ones are similar. As each order is random with respect to the texts,
+two matching sets have no common key with a probability of about 1e-7 in the
+worst case, where all differences fall on rare shingles that make up half of
+both, and far below that otherwise.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ from shelfwise.operators.components import components
 from shelfwise.session import stored
 
 PATH = 3
-PATHS = 72
+PATHS = 144
 COMMON_SHARE = 0.01
 MOST_COMMON = 100_000
 CELL_SETS = 400
@@ -123,6 +127,8 @@ def _common(scanned: DataFrame) -> np.ndarray:
 def path_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the first paths of ``PATH`` steps through the ordered set, ends included.
 
+    ``common`` holds the shingles that come last in the order, ascending.
+
     A similar set lacks or adds ``odd`` elements at most. These cut the first
     ``PATH * (odd + 1)`` elements of both into runs of which one is a path,
     so later paths aren't needed, and rare shingles decide.
@@ -130,12 +136,19 @@ def path_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndar
     odd = (100 - percent) * len(shingles) // percent
     if not odd:
         return shingles[:0]
-    if len(common):
-        spot = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        late = common[spot] == shingles
-        shingles = np.concatenate((shingles[~late], shingles[late]))
+    spot = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+    late = common[spot] == shingles if len(common) else np.zeros(len(shingles), bool)
+    needed, most = PATH * (odd + 1), PATHS + PATH - 1
+    found = _paths(np.concatenate((shingles[~late], shingles[late])), min(needed, most))
+    if needed > most and 2 * late.sum() > len(shingles):
+        found = np.concatenate((found, _paths(shingles[late], most)))
+    return found
+
+
+def _paths(ordered: np.ndarray, steps: int) -> np.ndarray:
+    """A hash for every ``PATH`` neighbours among the first ``steps`` elements, with a mark at either end."""
     end = np.asarray([1], np.uint64)
-    walk = np.concatenate((end, shingles, end))[:min(PATH * (odd + 1), PATHS + PATH - 1)]
+    walk = np.concatenate((end, ordered, end))[:steps]
     total = np.zeros(len(walk) - PATH + 1, np.uint64)
     for at in range(PATH):
         total = mix(total + walk[at:at + len(total)])

@@ -12,7 +12,7 @@ from shelfwise.llm import near_duplicates as join
 from shelfwise.llm.prefix_tree import linked_groups
 from shelfwise.operators.components import components
 
-from .texts import LOWER, documents, none
+from .texts import LOWER, SCHEMA, documents, none
 
 
 def groups_of_all_pairs(rows, words, percent):
@@ -54,6 +54,15 @@ def test_groups_of_several_cells_stay_whole(spark, monkeypatch):
     assert got == {i: c for i, _, c in groups_of_all_pairs(docs.collect(), 4, 85) if i >= 0}
 
 
+@pytest.mark.parametrize("own", [80, 150])
+def test_long_texts_around_a_frequent_passage_link(spark, own):
+    """What a text adds to a passage that most texts quote must not hide the passage from the search."""
+    passage = " ".join(f"w{at}" for at in range(14 * own))
+    rows = [(at, f"{passage} " + " ".join(f"d{at}x{i}" for i in range(own)), "en", "s", 0) for at in range(40)]
+    found = join.near_duplicates(spark.createDataFrame(rows, SCHEMA), 4, 85).collect()
+    assert {r["component_id"] for r in found} == {0}
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark)
     kept = join.without_near_duplicates(docs, 5, 80)
