@@ -4,7 +4,7 @@ late lines, export changes and incremental workbook ingestion.
 Merged sales, merged stock and uploaded workbooks are merged batch by batch
 into tables under ``out`` (see :mod:`shelfwise.operators.history`). Jobs that
 compare whole exports land them in a log there first (see
-:mod:`shelfwise.streaming.logs`). Running a job again on the same ``out``
+:mod:`shelfwise.streaming.logs`) and work out only what new exports change. Running a job again on the same ``out``
 resumes from its checkpoint and picks up only new files.
 """
 
@@ -19,9 +19,11 @@ from shelfwise.operators import exports, kpis
 from shelfwise.operators.cleaning import Store, clean_purchases, clean_sales, clean_stock, z
 from shelfwise.operators.history import SalesHistory, StockHistory, uploaded_cells
 from shelfwise.operators.measures import zsum
+from shelfwise.operators.ordering import previous_in_order
 from shelfwise.session import read_if_present
 from shelfwise.sources import workbooks as wb
 from shelfwise.streaming.logs import FILES_PER_BATCH, land, read_log, run_available, stream_table
+from shelfwise.streaming.per_export import kept_results
 
 WATERMARK_DAYS = 60
 
@@ -71,22 +73,11 @@ def shop_weekly_revenue(merged: DataFrame) -> DataFrame:
             .agg(zsum(z("line_total")).alias("revenue"), F.count(F.lit(1)).alias("lines")))
 
 
-def late_lines(sales: DataFrame, days: int = WATERMARK_DAYS) -> DataFrame:
-    """Lines a 60-day event-time watermark drops when exports arrive in time order.
-
-    Exports are processed one distinct export time per batch, ascending; a
-    batch's watermark is ``days`` before the latest export time seen in
-    earlier batches, and dated lines older than it are dropped.
-    """
-    times = sales.select("exported_at").distinct()
-    marks = times.select(
-        "exported_at",
-        (F.max("exported_at").over(Window.orderBy("exported_at").rowsBetween(Window.unboundedPreceding, -1))
-         - F.expr(f"INTERVAL {int(days)} DAYS")).alias("watermark"))
-    # One row per export time: joined normally so AQE decides how to ship it.
-    return (sales.join(marks, "exported_at")
-            .where(F.col("ts").isNotNull() & (F.col("ts") < F.col("watermark")))
-            .select("source", "row_id", "shop", "ts", "watermark"))
+def watermarks(exported: DataFrame, days: int = WATERMARK_DAYS) -> DataFrame:
+    """The watermark at each export time: ``days`` before the export time just before it."""
+    times = exported.where("exported_at IS NOT NULL").select("exported_at", F.lit(0).alias("line")).distinct()
+    return previous_in_order(times, ["line"], ["exported_at"], ["exported_at"]).select(
+        "exported_at", (F.col("previous_exported_at") - F.expr(f"INTERVAL {int(days)} DAYS")).alias("watermark"))
 
 
 def source_kpis(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -96,31 +87,61 @@ def source_kpis(spark: SparkSession, root: str, out: str) -> DataFrame:
     result table gets its row. Re-delivered exports are already present and
     are skipped, so each export's row is written once.
     """
-    store = Store(stock=clean_stock(_landed(spark, root, out, "stock_rows")),
-                  sales=clean_sales(_landed(spark, root, out, "sale_rows")),
-                  purchases=clean_purchases(_landed(spark, root, out, "purchase_rows")))
-    result = os.path.join(out, "source_kpis")
-    figures = kpis.kpi_summary(store)
+    result = f"{out}/source_kpis"
     written = read_if_present(spark, result)
-    fresh = figures if written is None else figures.join(written.select("source"), "source", "left_anti")
-    fresh.write.mode("append").parquet(result)
+
+    def fresh(name: str) -> DataFrame:
+        rows = _landed(spark, root, out, name)
+        return rows if written is None else rows.join(written.select("source"), "source", "left_anti")
+
+    store = Store(stock=clean_stock(fresh("stock_rows")), sales=clean_sales(fresh("sale_rows")),
+                  purchases=clean_purchases(fresh("purchase_rows")))
+    kpis.kpi_summary(store).write.mode("append").parquet(result)
     return spark.read.parquet(result)
 
 
+def _sized_exports(log: DataFrame) -> DataFrame:
+    """The exports in a log with the number of their rows, which grows with every delivery."""
+    return log.groupBy("shop", "source", "exported_at").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def late_sales(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Lines dropped by a 60-day watermark, kept in a side table.
+    """Lines that a 60-day event-time watermark drops when exports arrive in time order.
 
-    The side table is written from the whole log, one batch per export time,
-    so it holds exactly the returned lines however the files arrived.
+    A batch is one export time, and its watermark is 60 days before the latest
+    export time of earlier batches; dated lines older than it are dropped into
+    a side table. An export is looked at again only when its watermark or its
+    rows changed, so the table is right however the files arrived.
     """
-    side = os.path.join(out, "late_sales")
-    late_lines(clean_sales(_landed(spark, root, out, "sale_rows"))).write.mode("overwrite").parquet(side)
-    return spark.read.parquet(side)
+    log = _landed(spark, root, out, "sale_rows")
+    sized = _sized_exports(log)
+    exported = sized.join(watermarks(sized), "exported_at")
+
+    def dropped(due: DataFrame) -> DataFrame:
+        lines = clean_sales(log.join(due.select("source"), "source", "left_semi"))
+        return (lines.join(due.select("source", "watermark"), "source").where("ts < watermark")
+                .select("source", "row_id", "shop", "ts", "watermark"))
+
+    return kept_results(log, exported, F.xxhash64("watermark", "rows"), f"{out}/late_sales",
+                        "source string, row_id bigint, shop string, ts timestamp_ntz, watermark timestamp_ntz", dropped)
 
 
 def export_changes(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Changes of each export against the shop's previous export, over the landed stream."""
-    return exports.export_changes(_landed(spark, root, out, "sale_rows"))
+    """Changes of each export against the shop's previous export, kept in a table.
+
+    Only new exports are compared, and those whose previous export changed.
+    """
+    log = _landed(spark, root, out, "sale_rows")
+    before = Window.partitionBy("shop").orderBy("exported_at", "source")
+    paired = _sized_exports(log).select("source", "rows", F.lag("source").over(before).alias("previous"),
+                                        F.lag("rows").over(before).alias("previous_rows"))
+
+    def compared(due: DataFrame) -> DataFrame:
+        needed = due.select("source").union(due.select("previous")).distinct()
+        return exports.export_changes(log.join(needed, "source", "left_semi"))
+
+    return kept_results(log, paired, F.xxhash64("rows", "previous", "previous_rows"), f"{out}/export_changes",
+                        "shop string, source string, previous_source string, row_id bigint, change string", compared)
 
 
 def incremental_workbooks(spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> dict[str, DataFrame]:

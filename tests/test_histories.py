@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
 from shelfwise.operators import names
+from shelfwise.operators.cleaning import clean_sales
 from shelfwise.operators.history import SalesHistory
 from shelfwise.plans import ingest, loads, reports
 from shelfwise.session import new_folder
@@ -65,6 +68,26 @@ def test_stock_stream_in_batches(spark, small_dir):
     assert same(jobs.merged_stock(spark, root, out), want)
 
 
+def test_results_of_exports_follow_deliveries_out_of_order(spark, small_dir):
+    root, out = new_folder(spark, "exports"), new_folder(spark, "stream")
+    raw, half = read_sale_rows(spark, small_dir), F.xxhash64("source") % 2 == 0
+    raw.where(half).write.parquet(f"{root}/sale_rows.parquet")
+    jobs.export_changes(spark, root, out)
+    jobs.late_sales(spark, root, out)
+    raw.where(~half).unionByName(raw.where(half).limit(30)).write.mode("append").parquet(f"{root}/sale_rows.parquet")
+    changes, late = jobs.export_changes(spark, root, f"{out}/changes"), jobs.late_sales(spark, root, out)
+    assert same(changes, reports.export_changes(spark, small_dir))
+    assert same(jobs.export_changes(spark, root, out), changes)
+
+    times = sorted({r["exported_at"] for r in raw.select("exported_at").distinct().collect()})
+    marks = {b: a - timedelta(days=60) for a, b in zip(times, times[1:])}
+    want = {(r["source"], r["row_id"], marks[r["exported_at"]]) for r in clean_sales(raw).where("ts IS NOT NULL").collect()
+            if r["exported_at"] in marks and r["ts"] < marks[r["exported_at"]]}
+    got = [(r["source"], r["row_id"], r["watermark"]) for r in late.collect()]
+    assert set(got) == want and len(got) == len(want) > 0
+    assert jobs.late_sales(spark, root, out).inputFiles() == late.inputFiles()
+
+
 def test_stock_listing_shows_the_sheet(spark, small_dir, odd_dir):
     for root in (small_dir, odd_dir):
         cells = {(r["source"], r["modified_at"], r["row_id"]): r["cells"] for r in read_sheet_cells(spark, root).where("sheet = 'ESTOQUE'").collect()}
