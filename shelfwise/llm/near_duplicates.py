@@ -169,7 +169,9 @@ def _candidates(texts: DataFrame, words: int, percent: int, common: np.ndarray)
             if found:
                 made = [path_keys(s, shared.value, percent) for s in found.values()]
                 ids = np.repeat(np.fromiter(found, np.int64, len(found)), [len(k) for k in made])
-                yield from _meet(np.concatenate(made).view(np.int64), ids, None)[0]
+                # Small sets match only their equals and have no keys.
+                if len(ids):
+                    yield from _meet(np.concatenate(made).view(np.int64), ids, None)[0]
 
     def hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None

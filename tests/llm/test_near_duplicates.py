@@ -76,6 +76,16 @@ def test_empty_table(spark):
     assert join.without_near_duplicates(none(spark)).count() == 0
 
 
+def test_texts_of_a_few_words_alone(spark):
+    """Sets this small match only their equals, so none of them needs a path."""
+    texts = ["one", "Two words", "two WORDS", "now three words", "these are four words", "and here are five words", "", None]
+    docs = spark.createDataFrame([(at, text, None, "s", 0) for at, text in enumerate(texts)], SCHEMA)
+    for table in (docs, docs.where("doc_id = 5").coalesce(1)):
+        found = join.near_duplicates(table, 4, 85).select("doc_id", "n_shingles", "component_id").collect()
+        assert sorted(map(tuple, found)) == groups_of_all_pairs(table.collect(), 4, 85)
+    assert sorted(r["doc_id"] for r in join.without_near_duplicates(docs).collect()) == [0, 1, 3, 4, 5, 6, 7]
+
+
 def test_tree_links_what_all_pairs_link():
     rng = random.Random(3)
     base = rng.sample(range(10_000), 60)
