@@ -7,7 +7,6 @@ Each stage reads what the one before kept and returns the columns of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.llm import contamination, language, mixture, shards
 from shelfwise.llm.near_duplicates import without_near_duplicates
@@ -15,9 +14,12 @@ from shelfwise.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null, empty, or without any letter."""
+    """Drop documents that can't have a language: null, empty, or without any letter.
+
+    All others stay, also in a corpus without labels to learn languages from.
+    """
     model = language.fit(docs.select("text", "lang"))
-    return language.with_language(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    return language.with_language(docs, model, readable="__readable").where("__readable").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -107,12 +107,15 @@ def _solve(labels: list[str], sets: list[np.ndarray]) -> LanguageModel:
     return LanguageModel(languages, column, (marks.T @ (root @ solved)).astype(np.float32), mean_y - mean_x @ solved)
 
 
-def with_language(docs: DataFrame, model: LanguageModel | None, keep: list[str] | None = None) -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageModel | None, keep: list[str] | None = None,
+                  readable: str | None = None) -> DataFrame:
     """Return ``keep`` (default: every column) of ``docs`` plus ``lang_pred`` and ``score``.
 
     ``score`` runs from 0 to 1. A text that is null or has no letter gets
-    ``und`` and 0, as does every text without a model. Whole texts are read;
-    columns with the names of the added ones are replaced.
+    ``und`` and 0, as does every text without a model. ``readable`` names a
+    further column that is true for texts with a letter, whatever the model
+    and its labels are. Whole texts are read; columns with the names of the
+    added ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -121,14 +124,20 @@ def with_language(docs: DataFrame, model: LanguageModel | None, keep: list[str]
 
         def step(texts: list[bytes | None]) -> list[pa.Array]:
             found, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            real = [at for at, t in enumerate(texts) if fitted and t and _LETTER.search(t.decode("utf-8", "replace"))]
-            for first in range(0, len(real), ROWS_AT_ONCE):
+            real = [at for at, t in enumerate(texts) if t and _LETTER.search(t.decode("utf-8", "replace"))]
+            for first in range(0, len(real) if fitted else 0, ROWS_AT_ONCE):
                 rows = real[first:first + ROWS_AT_ONCE]
                 values = fitted.scores([texts[at] for at in rows])
                 for at, best, value in zip(rows, values.argmax(axis=1), values.max(axis=1)):
                     found[at], scores[at] = fitted.languages[best], min(1.0, max(0.0, (1 + value) / 2))
-            return [pa.array(found, pa.string()), pa.array(scores, pa.float64())]
+            added = [pa.array(found, pa.string()), pa.array(scores, pa.float64())]
+            if readable:
+                lettered = np.zeros(len(texts), bool)
+                lettered[real] = True
+                added.append(pa.array(lettered))
+            return added
 
         return step
 
-    return add_columns(docs, "text", "lang_pred string, score double", start, keep)
+    added = "lang_pred string, score double" + (f", `{readable}` boolean" if readable else "")
+    return add_columns(docs, "text", added, start, keep)
