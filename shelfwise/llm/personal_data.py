@@ -14,12 +14,25 @@ from pyspark.sql import functions as F
 # quantifiers and the look-behinds match the same spans as plain ones, in
 # linear time and without recursion.
 _LOCAL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
+# Countries by the length of their account numbers, which tells where an
+# account ends when more capitals or digits follow it.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "(?:" + "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}+"
+                            for length, codes in _ACCOUNT_LENGTHS.items()) + ")(?![A-Za-z0-9])"
+_ACCOUNT_CHARS = 2 * max(_ACCOUNT_LENGTHS)
 PATTERNS = {
     "email": _LOCAL + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    # Only the first four characters, so that a false start doesn't hide an account that begins inside it.
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?={_ACCOUNT})[A-Z0-9]{{4}}",
     "local_phone": r"(?<![0-9+-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])",
 }
 BASE = ("email", "ip", "card", "phone")
@@ -69,8 +82,18 @@ def _spans(text: Column, kind: str) -> Column:
     return F.when(likely & text.rlike(pattern), placed).otherwise(F.array().cast("array<struct<start:int,end:int,found:string>>"))
 
 
+def _accounts(starts: Column, text: Column) -> Column:
+    """The valid accounts that begin at ``starts``; of two that overlap, the first."""
+    found = F.transform(starts, lambda x: F.struct(
+        x["start"].alias("start"), F.regexp_extract(F.substring(text, x["start"] + 1, F.lit(_ACCOUNT_CHARS)), _ACCOUNT, 0).alias("found")))
+    spans = F.transform(F.filter(found, lambda x: _valid("iban", x["found"])), lambda x: F.struct(
+        x["start"].alias("start"), (x["start"] + F.length(x["found"])).alias("end"), x["found"].alias("found")))
+    return F.aggregate(spans, F.array().cast("array<struct<start:int,end:int,found:string>>"), lambda done, x: F.when(
+        F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) <= x["start"], F.concat(done, F.array(x))).otherwise(done))
+
+
 def _confirmed(kind: str, spans: Column, text: Column) -> Column:
-    kept = F.filter(spans, lambda x: _valid(kind, x["found"]))
+    kept = _accounts(spans, text) if kind == "iban" else F.filter(spans, lambda x: _valid(kind, x["found"]))
 
     def scored(x: Column) -> Column:
         score = F.lit(1.0)

@@ -42,6 +42,18 @@ def test_personal_data_has_the_spans_of_the_plain_patterns(spark):
     assert [k for k, _, _ in got[5]] == ["iban"] and [k for k, _, _ in got[6]] == ["local_phone"] and not got[7]
 
 
+def test_accounts_end_where_their_country_says(spark):
+    # Example numbers that belong to nobody, in sentences invented for the test.
+    british, german, norwegian = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO9386011117947"
+    texts = {f"{british} Please pay": [british], f"{british} BIC NWBKGB2L": [british], f"to {british} 500 EUR": [british],
+             f"{british} {german} {norwegian} A1": [british, german, norwegian], f"room BE12 {german} 7": [german],
+             f"{norwegian}, {british}": [norwegian, british], f"\U0001f600 {german}\n12": [german],
+             "GB82 WEST 1234 5698 7654 33 Please pay": [], "GB82 WEST 1234 5698 7654 321": [], "xGB82 WEST 1234 5698 7654 32": []}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in with_personal_data(rows).collect():
+        assert [r["text"][x["start"]:x["end"]] for x in r["personal_data"] if x["kind"] == "iban"] == texts[r["text"]]
+
+
 def test_contamination_equals_a_search_for_every_window(spark):
     rng = random.Random(9)
     items = [(0, sentence(rng, "en", 30)), (1, "Short item"), (2, ""), (3, None), (4, sentence(rng, "de", 13)), (None, "no id")]
