@@ -9,18 +9,20 @@ with a prefix tree.
 Why paths find similar sets. Of the union of two sets with similarity s, the
 1 - s that are not shared cut the shared ones into runs, and for s >= 0.7 one
 run has ``PATH`` elements or reaches an end, which counts as one more
-element. A set that needs no more than ``PATHS`` keys for that gives them
-all, so no match is missed. A larger one gives its first ``PATHS`` keys. If
-most of it is common shingles, it gives as many from a walk through those
-alone: two such sets can differ in all their rare shingles and still match,
-but then their common ones are similar. As each order is random with respect to the texts,
-two matching sets have no common key with a probability of about 1e-7 in the
-worst case, where all differences fall on rare shingles that make up half of
-both, and far below that otherwise.
+element. A set that needs no more than ``most_paths`` keys for that gives
+them all, so no match is missed. A larger one gives its first ``most_paths``
+keys. If most of it is common shingles, it gives as many from a walk through
+those alone: two such sets can differ in all their rare shingles and still
+match, but then their common ones are similar. As each order is random with
+respect to the texts, two matching sets have no common key with a probability
+of about ``MISSED`` at most: in the worst case all differences fall on rare
+shingles that make up half of the larger set. ``most_paths`` grows with the
+allowed difference to hold that bound.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +39,7 @@ from shelfwise.session import stored
 
 PATH = 3
 PATHS = 144
+MISSED = 1e-7
 COMMON_SHARE = 0.01
 MOST_COMMON = 100_000
 CELL_SETS = 400
@@ -124,6 +127,22 @@ def _common(scanned: DataFrame) -> np.ndarray:
     return np.sort(top.column(0).to_numpy().view(np.uint64))
 
 
+@functools.cache
+def most_paths(percent: int) -> int:
+    """How many paths of a large set are enough, ``PATHS`` at least.
+
+    In the worst case each step is shared with a chance of 2 * similarity - 1.
+    ``runs`` holds the chances that no path was shared so far and the last 0,
+    1, ... steps were; the mark at the start is a shared step.
+    """
+    shared, steps = 2 * percent / 100 - 1, 1
+    runs = [0.0, 1.0] + [0.0] * (PATH - 2)
+    while sum(runs) > MISSED:
+        runs = [(1 - shared) * sum(runs), *(shared * chance for chance in runs[:-1])]
+        steps += 1
+    return max(PATHS, steps - PATH + 1)
+
+
 def path_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the first paths of ``PATH`` steps through the ordered set, ends included.
 
@@ -138,7 +157,7 @@ def path_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndar
         return shingles[:0]
     spot = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
     late = common[spot] == shingles if len(common) else np.zeros(len(shingles), bool)
-    needed, most = PATH * (odd + 1), PATHS + PATH - 1
+    needed, most = PATH * (odd + 1), most_paths(percent) + PATH - 1
     found = _paths(np.concatenate((shingles[~late], shingles[late])), min(needed, most))
     if needed > most and 2 * late.sum() > len(shingles):
         found = np.concatenate((found, _paths(shingles[late], most)))

@@ -63,6 +63,16 @@ def test_long_texts_around_a_frequent_passage_link(spark, own):
     assert {r["component_id"] for r in found} == {0}
 
 
+@pytest.mark.parametrize("percent", [70, 75, 80])
+def test_large_sets_that_differ_in_rare_shingles_share_a_key(percent):
+    """Half of the larger set is common; the smaller one lacks as many of the others as a match allows."""
+    rng = np.random.default_rng(1)
+    for _ in range(8000):
+        shingles = rng.integers(0, 2**64, 2000, np.uint64)
+        common, larger, smaller = np.sort(shingles[:1000]), np.sort(shingles), np.sort(shingles[:20 * percent])
+        assert np.isin(join.path_keys(larger, common, percent), join.path_keys(smaller, common, percent)).any()
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark)
     kept = join.without_near_duplicates(docs, 5, 80)
