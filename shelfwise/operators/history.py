@@ -22,6 +22,17 @@ def _presence(flags: DataFrame) -> DataFrame:
     return flags.groupBy("source").agg(F.bool_or("_has_total").alias("_has_total"), F.bool_or("_has_profit").alias("_has_profit"))
 
 
+def _not_merged(rows: DataFrame, kept: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """The ``rows`` that come after the one that ``kept`` has for their key, or whose key it lacks."""
+    if kept.isEmpty():
+        return rows
+    last = kept.select(*(F.col(c).alias(f"_kept_{c}") for c in key), F.struct(*order).alias("_kept"))
+    covered = F.col("_kept") >= F.struct(*order)
+    for c in key:
+        covered &= F.col(c).eqNullSafe(F.col(f"_kept_{c}"))
+    return rows.join(last, covered, "left_anti")
+
+
 @dataclass(frozen=True)
 class SalesHistory:
     """Every shop's sales lines, each as its newest export has it, in tables under ``path``."""
@@ -35,7 +46,7 @@ class SalesHistory:
 
     @property
     def columns(self) -> MergedTable:
-        """Which exports type totals and profits at all; also tells which exports were merged."""
+        """Which exports type totals and profits at all."""
         return MergedTable(f"{self.path}/columns", "source string, _has_total boolean, _has_profit boolean", "source", _presence, 4)
 
     def add(self, raw_sales: DataFrame) -> None:
@@ -44,8 +55,10 @@ class SalesHistory:
         self.columns.merge(sales_column_presence(raw_sales))
 
     def add_new(self, raw_sales: DataFrame) -> None:
-        """Merge the exports that were not merged before; each must be whole."""
-        self.add(raw_sales.join(self.columns.read(raw_sales.sparkSession).select("source"), "source", "left_anti"))
+        """Merge the rows that the table lacks, also of exports that were merged in part; without any, nothing is written."""
+        spark = raw_sales.sparkSession
+        self.lines.merge(_not_merged(raw_sales, self.lines.read(spark), ["shop", "row_id"], ["exported_at", "source"]))
+        self.columns.merge(sales_column_presence(raw_sales).subtract(self.columns.read(spark)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The typed lines, one per (shop, row_id)."""
@@ -79,9 +92,10 @@ class StockHistory:
         self.add_exports(raw_stock, "stock")
 
     def add_new(self, raw_stock: DataFrame) -> None:
-        """Merge the snapshots that were not merged before; each must be whole."""
-        merged = self.exports.read(raw_stock.sparkSession).where("sheet = 'stock'")
-        self.add(raw_stock.join(merged.select("source"), "source", "left_anti"))
+        """Merge the rows that the table lacks, also of snapshots that were merged in part."""
+        self.add_exports(raw_stock, "stock")
+        self.rows.merge(_not_merged(raw_stock.where("product IS NOT NULL"), self.rows.read(raw_stock.sparkSession),
+                                    ["shop", "product"], ["exported_at", "source", "row_id"]))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The typed rows, one per (shop, product), marked if the shop's latest export has them."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import names
 from shelfwise.operators.cleaning import clean_sales
-from shelfwise.operators.history import SalesHistory
+from shelfwise.operators.history import SalesHistory, StockHistory
 from shelfwise.plans import ingest, loads, reports
 from shelfwise.session import new_folder
 from shelfwise.sources.tables import read_purchase_rows, read_sale_rows, read_sheet_cells, read_stock_rows
@@ -40,6 +40,22 @@ def test_merging_in_parts_and_again_equals_one_merge(spark, small_dir):
     assert parts.lines.read(spark).inputFiles() == before
 
 
+def test_exports_merged_in_part_are_completed(spark, small_dir, odd_dir):
+    for root in (small_dir, odd_dir):
+        for kind, read in ((SalesHistory, read_sale_rows), (StockHistory, read_stock_rows)):
+            # Of repeated sheet rows either copy may count, so one is taken.
+            raw = read(spark, root).dropDuplicates(["source", "row_id"]).localCheckpoint()
+            whole, parts = kind(new_folder(spark, "whole")), kind(new_folder(spark, "parts"))
+            whole.add(raw)
+            parts.add_new(raw.where("row_id % 3 = 0"))
+            parts.add_new(raw)
+            assert same(parts.read(spark), whole.read(spark))
+            kept = parts.lines if kind is SalesHistory else parts.rows
+            before = kept.read(spark).inputFiles()
+            parts.add_new(raw)
+            assert kept.read(spark).inputFiles() == before
+
+
 def test_unfinished_merge_is_not_seen(spark, small_dir):
     raw = read_sale_rows(spark, small_dir)
     history = SalesHistory(new_folder(spark, "stopped"))
