@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import contamination, language, line_quality, mixture, shards, token_counts, vector_search, warc
+from shelfwise.llm import (contamination, infill, language, learned_partitions, lexical_search, line_quality, mixture, shards, token_counts,
+                           vector_search, warc)
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.personal_data import BASE, with_personal_data
 from shelfwise.session import new_folder
@@ -95,3 +96,21 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     dealt = shards.with_shards(docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")),
                                shards=24, keep=["doc_id", "text_crc32"])
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that share the most telling words with each benchmark item."""
+    return lexical_search.ranked_documents(_read(spark, root, "documents"), _read(spark, root, "benchmark"), k=50)
+
+
+def infill_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, restore it, and report cuts and checksums."""
+    made = infill.with_infill(_read(spark, root, "documents"), seed="1", keep=["doc_id"])
+    return infill.with_restored(made).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors found for every fiftieth vector."""
+    vectors = _read(spark, root, "embeddings")
+    return learned_partitions.nearest(vectors, F.col("vec_id") % 50 == 0, learned_partitions.fit(vectors), k=5)
