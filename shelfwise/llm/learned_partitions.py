@@ -223,8 +223,9 @@ def nearest(vectors: DataFrame, is_query: Column, model: PartitionModel | None,
     asking = usable(vectors.where(is_query), key, vector)
     index = with_partitions(rows, model).select("id", "v", F.col("parts")[0].alias("part"))
     asked = with_partitions(asking, model, model.probes).select("id", "v", F.explode("parts").alias("part"))
-    # One row for each partition: how many tiles its vectors and its queries need.
-    tiles = (index.groupBy("part").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
+    # How many tiles the vectors and queries of each partition need. There are no more rows than partitions, so the
+    # table is broadcast, and a large partition is spread over its tiles before anything is shuffled.
+    tiles = F.broadcast(index.groupBy("part").agg(F.ceil(F.count("*") / SHARD_ROWS).alias("shards"))
              .join(asked.groupBy("part").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("blocks")), "part"))
     spread = F.xxhash64("id", "v")
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
