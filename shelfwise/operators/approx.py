@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.measures import known_products, zsum
+from shelfwise.operators.sales import by_customer
 
 # Size of the distinct-count sketch as a power of two: errors stay under 1%, and
 # small groups are counted exactly.
@@ -30,6 +31,33 @@ def approx_distinct_customers(merged_with_customer: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("customer", DISTINCT_BITS)).cast("double").alias("customers_estimate"))
 
 
+def monthly_customers(merged_with_customer: DataFrame) -> DataFrame:
+    """A sketch of the customers of each shop and month (``shop, month_key, customers``), from which spans are answered."""
+    named = by_customer(merged_with_customer.where("month_key IS NOT NULL"))
+    return named.groupBy("shop", "month_key").agg(F.hll_sketch_agg("customer", DISTINCT_BITS).alias("customers"))
+
+
+def customer_reach(monthly: DataFrame) -> DataFrame:
+    """Estimated distinct customers of each shop over every span between two of its months.
+
+    ``monthly`` is the result of :func:`monthly_customers`. The spans that
+    begin with one month are answered by adding the following sketches one by
+    one. A shop has one row for each month, so they fit together in a row.
+    """
+    months = monthly.groupBy("shop").agg(F.array_sort(F.collect_list(F.struct("month_key", "customers"))).alias("months"))
+    spans = F.expr("""
+        flatten(transform(sequence(1, size(months)), first -> aggregate(
+            slice(months, first, size(months)),
+            named_struct('all', CAST(NULL AS binary), 'spans', CAST(array() AS array<struct<first_month: string, last_month: string, customers_estimate: double>>)),
+            (known, month) -> named_struct(
+                'all', coalesce(hll_union(known.all, month.customers), month.customers),
+                'spans', concat(known.spans, array(named_struct(
+                    'first_month', months[first - 1].month_key, 'last_month', month.month_key, 'customers_estimate',
+                    CAST(hll_sketch_estimate(coalesce(hll_union(known.all, month.customers), month.customers)) AS double))))),
+            known -> known.spans)))""")
+    return months.select("shop", F.inline(spans))
+
+
 def approx_price_quantiles(merged: DataFrame) -> DataFrame:
     """Approximate median and 90th percentile selling price per shop and product."""
     priced = known_products(merged).where(F.col("unit_price").isNotNull())

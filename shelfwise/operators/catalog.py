@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parsing import whole_days
@@ -170,7 +170,8 @@ def browse(catalog: DataFrame, order: str = "name_asc", term: str | None = None,
 
     Filters are ``low`` (3 or fewer in stock), ``high`` (20 or more), ``sold``
     and ``unsold``. Adds ``position`` and ``page``; all pages are returned
-    unless one is asked for. Nulls come last; ties go by name, then row.
+    unless one is asked for; past the last page, that is the last one. Nulls
+    come last; ties go by name, then row.
     """
     tests = {"low": F.col("on_hand") <= LOW_STOCK_AT_MOST, "high": F.col("on_hand") >= HIGH_STOCK_AT_LEAST,
              "sold": F.col("units_sold") > 0, "unsold": F.col("units_sold") == 0}
@@ -179,7 +180,10 @@ def browse(catalog: DataFrame, order: str = "name_asc", term: str | None = None,
         cards = cards.where(tests[name])
     by = [ORDERS[order](_SORTED_BY[order.rpartition("_")[0]]), F.asc_nulls_last("product"), F.asc("row_id")]
     placed = positions(cards, ["source"], by).withColumn("page", F.ceil(F.col("position") / size).cast("bigint"))
-    return placed if page is None else placed.where(F.col("page") == page)
+    if page is None:
+        return placed
+    last = F.max("page").over(Window.partitionBy("source"))
+    return placed.withColumn("_last", last).where(F.col("page") == F.least(F.lit(max(page, 1)), F.col("_last"))).drop("_last")
 
 
 def catalog_by_last_purchase(store: Store) -> DataFrame:

@@ -41,6 +41,11 @@ def normal_form(names: pd.Series) -> pd.Series:
         lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).split()).lower())
 
 
+def by_normal_name(rows: DataFrame) -> DataFrame:
+    """``rows`` with the normal form of ``product``; those without a name, or with a blank one, are left out."""
+    return rows.where(F.col("product").isNotNull()).withColumn("product", normal_form("product")).where("product != ''")
+
+
 def product_texts(**tables: DataFrame) -> DataFrame:
     """Distinct (table, source, row_id, shop, product) over raw tables, non-null products."""
     parts = [t.where(F.col("product").isNotNull())

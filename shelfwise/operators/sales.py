@@ -166,10 +166,14 @@ def late_sale_rows(sales: DataFrame, late_days: int = 30, chunk_rows: int = LATE
 # ----------------------------------------------------------------- customers
 
 
+def by_customer(lines: DataFrame) -> DataFrame:
+    """The ``lines`` that name a customer, with the name trimmed."""
+    return lines.withColumn("customer", F.trim("customer")).where("customer != ''")
+
+
 def top_customers(merged_with_customer: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers of each shop bringing the most revenue."""
-    named = merged_with_customer.withColumn("customer", F.trim("customer")).where(
-        F.col("customer").isNotNull() & (F.col("customer") != ""))
+    named = by_customer(merged_with_customer)
     per = named.groupBy("shop", "customer").agg(
         zsum(z("line_total")).alias("revenue"), F.count(F.lit(1)).alias("lines"))
     return top_k(per, ["shop"], [F.desc("revenue"), F.asc("customer")], k).select(

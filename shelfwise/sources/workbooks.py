@@ -210,17 +210,18 @@ def stock_table(cells: DataFrame, headers: DataFrame, dropped: DataFrame) -> Dat
         F.coalesce(money(_cell("_suggested_price")), zero).alias("suggested_price"))
 
 
-def stock_listing(cells: DataFrame, headers: DataFrame, dropped: DataFrame) -> DataFrame:
+def stock_listing(cells: DataFrame, headers: DataFrame, dropped: DataFrame, largest_first: bool = False) -> DataFrame:
     """The ESTOQUE sheet of each source's latest upload by product name, without empty columns.
 
-    ``names`` holds the sheet's own column names and ``values`` the row's texts
+    With ``largest_first`` the rows with the most units on hand come first. ``names`` holds the sheet's own column names and ``values`` the row's texts
     below them; rows are numbered from 1, those without a product last.
     """
     rows = _sheet_rows(cells, "ESTOQUE", _stock_layout(headers, dropped))
     shown = F.filter(F.sequence(F.lit(0), F.size("kept") - 1), lambda i: F.get(F.col("kept"), i).isNotNull())
-    listed = rows.select("source", "row_id", _cell("_product").alias("product"), F.array_compact("kept").alias("names"),
+    listed = rows.select("source", "row_id", _cell("_product").alias("product"), F.array_compact("kept").alias("names"), F.coalesce(quantity(_cell("_on_hand")), F.lit(0)).alias("_units"),
                          F.transform(shown, lambda i: F.get(F.col("cells"), i)).alias("values"))
-    return positions(listed, ["source"], [F.asc_nulls_last("product"), F.asc("row_id")]).select(
+    order = [F.desc("_units")] if largest_first else []
+    return positions(listed, ["source"], [*order, F.asc_nulls_last("product"), F.asc("row_id")]).select(
         "source", "position", "row_id", "product", "names", "values")
 
 

@@ -44,6 +44,11 @@ def small_dir() -> str:
     return os.path.join(data_dir(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    return os.path.join(data_dir(), "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_dir(), "odd")

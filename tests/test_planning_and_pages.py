@@ -53,6 +53,7 @@ def test_catalog_orders_filters_and_pages(spark):
     assert ids("units_desc") == [5, 1, 3, 4, 0, 2] and ids("on_hand_desc") == [1, 4, 5, 3, 2, 0]
     assert ids("purchase_asc") == [3, 0, 1, 4, 5, 2] and ids("purchase_desc") == [0, 3, 1, 4, 5, 2]
     assert ids(filters=("low", "unsold")) == [0, 2] and ids(filters=("high",), term="A") == [1, 4] and ids(page=2, size=4) == [5, 2]
+    assert ids(page=99, size=4) == [5, 2] and ids(page=0, size=4) == [1, 4, 0, 3] and ids(page=3, term="no such name") == []
 
 
 def test_months_cut_weeks_at_their_edge(spark, small_dir):
