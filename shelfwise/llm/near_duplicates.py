@@ -6,23 +6,19 @@ by side, so somewhere they take several steps in a row together; such short
 paths are the keys on which candidates meet. Candidates are compared exactly
 with a prefix tree.
 
-Why paths find similar sets. Of the union of two sets with similarity s, the
-1 - s that are not shared cut the shared ones into runs, and for s >= 0.7 one
-run has ``PATH`` elements or reaches an end, which counts as one more
-element. A set that needs no more than ``most_paths`` keys for that gives
-them all, so no match is missed. A larger one gives its first ``most_paths``
-keys. If most of it is common shingles, it gives as many from a walk through
-those alone: two such sets can differ in all their rare shingles and still
-match, but then their common ones are similar. As each order is random with
-respect to the texts, two matching sets have no common key with a probability
-of about ``MISSED`` at most: in the worst case all differences fall on rare
-shingles that make up half of the larger set. ``most_paths`` grows with the
-allowed difference to hold that bound.
+Why no match is missed. Of two sets with similarity s, each with a mark before
+its first element, d elements are in one set only. They cut what is shared
+into d + 1 runs at most, so among the first k * (d + 1) elements of both sets
+k shared ones follow one another. d can't exceed ``odd``, which follows from s
+and the size of either set. So the first ``PATH * (odd + 1)`` elements hold a
+common path of ``PATH`` steps. Where these reach into common shingles, shorter
+paths through the others take their place, down to single shingles; only sets
+that are nearly all common shingles meet on those. So texts that merely quote
+one passage don't meet on it.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,9 +34,7 @@ from shelfwise.operators.components import components
 from shelfwise.session import stored
 
 PATH = 3
-PATHS = 144
-MISSED = 1e-7
-COMMON_SHARE = 0.01
+COMMON_SHARE = 0.002
 MOST_COMMON = 100_000
 CELL_SETS = 400
 SLOTS = 1 << 20
@@ -86,10 +80,11 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     """
     groups = near_duplicates(docs, words, percent).where("doc_id IS NOT NULL")
     kept = (groups.where("component_id = doc_id").groupBy("doc_id", F.coalesce("group_id", "text_hash").alias("kind"))
-            .agg(F.min("text_hash").alias("__hash")).select(F.col("doc_id").alias("__id"), "__hash"))
-    rows = docs.withColumn("__hash", F.xxhash64("text")).withColumn("__id", F.col("doc_id").cast("long"))
-    one = rows.join(kept, ["__id", "__hash"]).dropDuplicates(["__id", "__hash"])
-    return one.select(docs.columns).union(docs.where("doc_id IS NULL"))
+            .agg(F.min("text_hash").alias("text_hash")).select("doc_id", "text_hash"))
+    # The caller's columns travel in one, so that none can have the name of another.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    one = rows.join(kept, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    return one.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _scan(words: int):
@@ -127,49 +122,33 @@ def _common(scanned: DataFrame) -> np.ndarray:
     return np.sort(top.column(0).to_numpy().view(np.uint64))
 
 
-@functools.cache
-def most_paths(percent: int) -> int:
-    """How many paths of a large set are enough, ``PATHS`` at least.
-
-    In the worst case each step is shared with a chance of 2 * similarity - 1.
-    ``runs`` holds the chances that no path was shared so far and the last 0,
-    1, ... steps were; the mark at the start is a shared step.
-    """
-    shared, steps = 2 * percent / 100 - 1, 1
-    runs = [0.0, 1.0] + [0.0] * (PATH - 2)
-    while sum(runs) > MISSED:
-        runs = [(1 - shared) * sum(runs), *(shared * chance for chance in runs[:-1])]
-        steps += 1
-    return max(PATHS, steps - PATH + 1)
-
-
 def path_keys(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the first paths of ``PATH`` steps through the ordered set, ends included.
+    """Hashes of the paths through the ordered set on which it meets every set that matches it.
 
     ``common`` holds the shingles that come last in the order, ascending.
-
-    A similar set lacks or adds ``odd`` elements at most. These cut the first
-    ``PATH * (odd + 1)`` elements of both into runs of which one is a path,
-    so later paths aren't needed, and rare shingles decide.
     """
     odd = (100 - percent) * len(shingles) // percent
     if not odd:
         return shingles[:0]
     spot = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
     late = common[spot] == shingles if len(common) else np.zeros(len(shingles), bool)
-    needed, most = PATH * (odd + 1), most_paths(percent) + PATH - 1
-    found = _paths(np.concatenate((shingles[~late], shingles[late])), min(needed, most))
-    if needed > most and 2 * late.sum() > len(shingles):
-        found = np.concatenate((found, _paths(shingles[late], most)))
-    return found
-
-
-def _paths(ordered: np.ndarray, steps: int) -> np.ndarray:
-    """A hash for every ``PATH`` neighbours among the first ``steps`` elements, with a mark at either end."""
     end = np.asarray([1], np.uint64)
-    walk = np.concatenate((end, ordered, end))[:steps]
-    total = np.zeros(len(walk) - PATH + 1, np.uint64)
-    for at in range(PATH):
+    rare = np.concatenate((end, shingles[~late]))
+    found = []
+    for steps in range(PATH, 0, -1):
+        # The mark at the start is shared by all sets, so it can't be a path of its own.
+        walk = rare[steps == 1:][:steps * (odd + 1)]
+        found.append(_paths(walk, steps))
+        if len(walk) == steps * (odd + 1):
+            return np.concatenate(found)
+    found.append(_paths(np.concatenate((rare, shingles[late], end))[:PATH * (odd + 1)], PATH))
+    return np.concatenate(found)
+
+
+def _paths(walk: np.ndarray, steps: int) -> np.ndarray:
+    """A hash for every ``steps`` neighbours."""
+    total = np.full(max(0, len(walk) - steps + 1), steps, np.uint64)
+    for at in range(steps):
         total = mix(total + walk[at:at + len(total)])
     return total
 

@@ -8,6 +8,7 @@ sequence as its only shingle; a text without words has an empty set.
 from __future__ import annotations
 
 import functools
+import re
 
 import numpy as np
 
@@ -18,6 +19,8 @@ _PLACE = _SEED.integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint6
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, np.bool_)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_GAP = re.compile(rb"[\x20\x09-\x0D]")
+PIECE_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -39,7 +42,18 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """One hash per word, from running sums of a polynomial over the bytes."""
+    """One hash per word. Long texts are read in pieces that end between words, which bounds the memory."""
+    found, at = [np.empty(0, np.uint64)], 0
+    while at < len(text):
+        gap = _GAP.search(text, at + PIECE_BYTES)
+        end = gap.start() if gap else len(text)
+        found.append(_piece_hashes(text[at:end]))
+        at = end
+    return np.concatenate(found)
+
+
+def _piece_hashes(text: bytes) -> np.ndarray:
+    """Word hashes from running sums of a polynomial over the bytes."""
     data = np.frombuffer(text, np.uint8)
     edge = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[data], [True])).view(np.int8)))
     starts, ends = edge[::2], edge[1::2]

@@ -7,8 +7,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm import near_duplicates as join
+from shelfwise.llm import shingles
 from shelfwise.llm.prefix_tree import linked_groups
 from shelfwise.operators.components import components
 
@@ -63,14 +65,43 @@ def test_long_texts_around_a_frequent_passage_link(spark, own):
     assert {r["component_id"] for r in found} == {0}
 
 
-@pytest.mark.parametrize("percent", [70, 75, 80])
-def test_large_sets_that_differ_in_rare_shingles_share_a_key(percent):
-    """Half of the larger set is common; the smaller one lacks as many of the others as a match allows."""
+@pytest.mark.parametrize("percent", [70, 80, 85, 95])
+def test_sets_that_match_share_a_key(percent):
+    """One set lacks, and the other adds, as many elements as a match allows, at the places that cut most paths."""
     rng = np.random.default_rng(1)
-    for _ in range(8000):
-        shingles = rng.integers(0, 2**64, 2000, np.uint64)
-        common, larger, smaller = np.sort(shingles[:1000]), np.sort(shingles), np.sort(shingles[:20 * percent])
-        assert np.isin(join.path_keys(larger, common, percent), join.path_keys(smaller, common, percent)).any()
+    for at in range(4000):
+        size = int(rng.integers(3, 600))
+        own = rng.integers(2, 2**64, size, np.uint64)
+        common = np.sort(np.concatenate((own[:int(size * rng.choice([0, 0.2, 0.5, 0.7, 0.9, 1]))], rng.integers(2, 2**64, 50, np.uint64))))
+        late = np.isin(own, common)
+        walk = np.concatenate((np.sort(own[~late]), np.sort(own[late])))
+        least = -(-percent * size // 100)
+        gone = np.arange(int(rng.integers(0, 3)), size, int(rng.integers(1, 5)))[:size - least]
+        if at % 4 == 0:
+            gone = np.arange(least, size)
+        # What one set lacks, the other may have instead, as long as both together stay similar.
+        other = np.delete(walk, gone)
+        room = (100 * len(other)) // percent - size
+        other = np.concatenate((other, rng.integers(2, 2**64, max(0, int(rng.integers(0, room + 1))), np.uint64)))
+        assert 100 * np.isin(own, other).sum() >= percent * len(np.union1d(own, other))
+        keys = [join.path_keys(np.sort(one), common, percent) for one in (own, other)]
+        assert np.isin(*keys).any() or set(own.tolist()) == set(other.tolist())
+
+
+def test_texts_that_only_quote_one_passage_never_meet(spark):
+    """So the work grows with the rows, however many texts quote it."""
+    passage = " ".join(f"w{at}" for at in range(90))
+    rows = [(at, f"{passage} " + " ".join(f"d{at}x{i}" for i in range(200)), "en", "s", 0) for at in range(3000)]
+    texts = spark.createDataFrame(rows, SCHEMA).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    scanned = texts.select("doc_id", "text_hash", "text").mapInArrow(join._scan(5), "doc_id long, text_hash long, n long, set_id long, shingle long")
+    assert join._candidates(texts, 5, 80, join._common(scanned)).count() == 0
+
+
+def test_pieces_of_long_texts_have_the_same_words(monkeypatch):
+    text = " ".join(f"Word{at % 700}\t\n" for at in range(5000)).encode()
+    whole = shingles.shingle_set(text, 4)
+    monkeypatch.setattr(shingles, "PIECE_BYTES", 100)
+    assert np.array_equal(shingles.shingle_set(text, 4), whole)
 
 
 def test_one_document_of_each_group_stays(spark):
