@@ -11,7 +11,6 @@ from shelfwise.llm.mixture import word_count
 from shelfwise.session import stored
 
 CELLS_PER_SHARD = 400
-WHOLE_SHARE = 0.25
 ADDED = ("size", "shard", "slot")
 
 
@@ -32,20 +31,43 @@ def pack(items: np.ndarray, bins: int) -> np.ndarray:
     return placed
 
 
+def level(sizes: np.ndarray, placed: np.ndarray, bins: int) -> np.ndarray:
+    """Move items, or exchange two, between the fullest and the emptiest bin until that brings them no closer."""
+    placed, load = placed.copy(), np.bincount(placed, sizes, bins)
+    for _ in range(50 * bins):
+        high, low = load.argmax(), load.argmin()
+        gap, mine = load[high] - load[low], np.flatnonzero(placed == high)
+        theirs = np.append(np.flatnonzero(placed == low), -1)
+        worth = np.append(sizes[theirs[:-1]], 0.0)
+        order = np.argsort(worth, kind="stable")
+        # The best partner of an item is smaller by half the gap; the last of theirs stands for none.
+        spot = np.searchsorted(worth[order], sizes[mine] - gap / 2)
+        pairs = [(abs(sizes[a] - worth[b] - gap / 2), a, b) for shift in (-1, 0)
+                 for a, b in zip(mine, order[np.clip(spot + shift, 0, len(order) - 1)])]
+        off, a, b = min(pairs, default=(gap, 0, 0))
+        if off >= gap / 2 or gap <= 0:
+            break
+        moved = sizes[a] - worth[b]
+        placed[a] = low
+        if theirs[b] >= 0:
+            placed[theirs[b]] = high
+        load[high], load[low] = load[high] - moved, load[low] + moved
+    return placed
+
+
 def with_shards(docs: DataFrame, shards: int = 24, keep: list[str] | None = None) -> DataFrame:
     """Return ``keep`` (default: every column) of ``docs`` plus ``size, shard, slot``.
 
     ``size`` is the text's UTF-8 bytes plus 8 for the row. Documents with
-    equal texts stay together, unless their group would fill more than
-    ``WHOLE_SHARE`` of a shard; then it is dealt out by doc_id. Small groups
-    are gathered by hash into cells, ``CELLS_PER_SHARD`` for each shard, so
-    what is packed on the driver is a bounded list of cells and larger groups,
-    whatever the number of documents. ``slot`` numbers the rows of a shard
-    from 0 without gaps.
+    equal texts stay together, unless they are more than a shard holds; then
+    they are dealt out by doc_id. Small groups are gathered by hash into
+    cells, ``CELLS_PER_SHARD`` for each shard, so what is packed on the driver
+    is a bounded list of cells and larger groups, whatever the number of
+    documents. ``slot`` numbers the rows of a shard from 0 without gaps.
 
     A null text has no bytes and equals only other null texts. Repeated rows
     are each placed. Columns of ``docs`` with the names of added ones are
-    replaced. An empty table stays empty.
+    replaced; all others are returned as they are. An empty table stays empty.
     """
     columns = [c for c in (docs.columns if keep is None else keep) if c not in ADDED]
     cells = shards * CELLS_PER_SHARD
@@ -62,11 +84,12 @@ def with_shards(docs: DataFrame, shards: int = 24, keep: list[str] | None = None
              .agg(F.sum("size").alias("bytes"), F.sum("words").alias("words"), F.count("*").alias("n")).toPandas())
     places = docs.sparkSession.createDataFrame(_placed(parts, shards), "large boolean, part long, piece int, shard int, first long")
 
-    rows = docs.select(*(docs[c] for c in columns), docs["doc_id"].alias("__id"), *(v.alias(k) for k, v in facts.items()))
-    number = F.row_number().over(Window.partitionBy("large", "part", "piece").orderBy("__id", "grp")) - 1
+    # The caller's columns travel in one, so that none can have the name of another.
+    rows = docs.select(F.struct(*(docs[c] for c in columns)).alias("row"), docs["doc_id"].alias("id"), *(v.alias(k) for k, v in facts.items()))
+    number = F.row_number().over(Window.partitionBy("large", "part", "piece").orderBy("id", "grp")) - 1
     return (_with_part(rows, large, cells).withColumn("number", number)
             .join(F.broadcast(places), ["large", "part", "piece"])
-            .select(*columns, "size", "shard", (F.col("first") + F.col("number")).alias("slot")))
+            .select("row.*", "size", "shard", (F.col("first") + F.col("number")).alias("slot")))
 
 
 def _with_part(rows: DataFrame, large: DataFrame, cells: int) -> DataFrame:
@@ -79,12 +102,13 @@ def _with_part(rows: DataFrame, large: DataFrame, cells: int) -> DataFrame:
 
 
 def _placed(parts: pd.DataFrame, shards: int) -> pd.DataFrame:
-    """Pack the parts, groups of acceptable size as a whole, and say with which slot each part begins."""
+    """Pack the parts, groups that fit in a shard as a whole, level the bytes, and say with which slot each part begins."""
     parts = parts.sort_values(["large", "part", "piece"], ignore_index=True)
     sizes = ["bytes", "words", "n"]
     group = parts.groupby(["large", "part"], sort=False)
-    apart = group["bytes"].transform("sum") > WHOLE_SHARE * parts["bytes"].sum() / shards
+    apart = group["bytes"].transform("sum") > parts["bytes"].sum() / shards
     unit = (apart | (group.cumcount() == 0)).cumsum() - 1
-    parts["shard"] = pack(parts.groupby(unit)[sizes].sum().to_numpy(float), shards)[unit] if len(parts) else []
+    units = parts.groupby(unit)[sizes].sum().to_numpy(float)
+    parts["shard"] = level(units[:, 0], pack(units, shards), shards)[unit] if len(parts) else []
     parts["first"] = parts.groupby("shard")["n"].cumsum() - parts["n"]
     return parts[["large", "part", "piece", "shard", "first"]]
