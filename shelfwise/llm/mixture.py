@@ -57,14 +57,16 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     Places in the line come from counts per source, size and hash bucket, so
     no task sorts a whole source. Null sources are one source, the last one;
     null and empty texts have size 0; repeated rows are each counted. Columns
-    of ``docs`` with the names of added ones are replaced.
+    of ``docs`` with the names of added ones are replaced; all others are
+    returned as they are.
     """
     columns = [c for c in (docs.columns if keep is None else keep) if c not in ADDED]
-    rows = docs.select(*(docs[c] for c in columns), docs["doc_id"].alias("__id"), F.xxhash64(docs["text"]).alias("__hash"),
+    # The caller's columns travel in one, so that none can have the name of another.
+    rows = docs.select(F.struct(*(docs[c] for c in columns)).alias("row"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("hash"),
                        F.coalesce(F.concat(F.lit("s"), docs["source"].cast("string")), F.lit("t")).alias("src"),
                        word_count(docs["text"]).alias("size"))
     key = ["src", "size", "bucket"]
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("__id", "__hash"), F.lit(BUCKETS)))
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("id", "hash"), F.lit(BUCKETS)))
     counts = stored(rows.groupBy(*key).agg(F.count("*").alias("n")), "counts")
 
     by_size = counts.groupBy("src", "size").agg(F.sum("n").alias("n"))
@@ -76,12 +78,12 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
               .join(ahead, ["src", "size"]).join(source_targets(sources, weights, share, most), "src")
               .select(*key, (F.col("ahead") + F.col("within")).alias("first"), "source_size", "target"))
 
-    place = F.row_number().over(Window.partitionBy(*key).orderBy("__id", "__hash"))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("id", "hash"))
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64("src", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
     crossed = F.floor(F.col("place") * expected + offset) - F.floor((F.col("place") - 1) * expected + offset)
     return (rows.withColumn("place", place).join(starts, key).withColumn("place", F.col("place") + F.col("first"))
-            .select(*columns, "size", "source_size", F.col("target").cast("double").alias("target"), crossed.cast("int").alias("copies")))
+            .select("row.*", "size", "source_size", F.col("target").cast("double").alias("target"), crossed.cast("int").alias("copies")))
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
