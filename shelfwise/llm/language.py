@@ -9,7 +9,6 @@ language separates it from the rest.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,6 @@ LANDMARKS = 300
 RIDGE = 1e-2
 UNKNOWN = "und"
 ROWS_AT_ONCE = 64
-_LETTER = re.compile(r"[^\W\d_]")
 
 # Letters are told apart without case; every other ASCII byte counts as a gap.
 _CLASS = np.zeros(256, np.int32)
@@ -124,7 +122,7 @@ def with_language(docs: DataFrame, model: LanguageModel | None, keep: list[str]
 
         def step(texts: list[bytes | None]) -> list[pa.Array]:
             found, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            real = [at for at, t in enumerate(texts) if t and _LETTER.search(t.decode("utf-8", "replace"))]
+            real = [at for at, t in enumerate(texts) if t and any(map(str.isalpha, t.decode("utf-8", "replace")))]
             for first in range(0, len(real) if fitted else 0, ROWS_AT_ONCE):
                 rows = real[first:first + ROWS_AT_ONCE]
                 values = fitted.scores([texts[at] for at in rows])
