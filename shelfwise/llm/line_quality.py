@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.annotate import add_columns
 
 DOCS_PER_LABEL = 800
+MOST_LINES = 250
 STEPS = 200
 _NOT_UPPER = bytes(b for b in range(256) if not 65 <= b <= 90)
 _NOT_DIGIT = bytes(b for b in range(256) if not 48 <= b <= 57)
@@ -106,13 +107,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> LineModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0 or 1).
 
     The ``DOCS_PER_LABEL`` documents of each label with the lowest hash take
-    part; null and other labels and null ids are left out. Without both
+    part, of those with ``MOST_LINES`` lines at most, which bounds what the
+    driver holds; null and other labels and null ids are left out. Without both
     labels the model scores every document by their share.
     """
     rank = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id"))
     picked = (labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality").distinct()
               .withColumn("rank", rank).where(F.col("rank") <= DOCS_PER_LABEL).drop("rank"))
-    sample = add_columns(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), "text",
+    short = docs.select("doc_id", "text").where(F.regexp_count(F.coalesce("text", F.lit("")), F.lit("\n")) < MOST_LINES)
+    sample = add_columns(short.join(F.broadcast(picked), "doc_id"), "text",
                          "features binary, sizes array<double>", lambda: _packed, keep=["doc_id", "quality"])
     rows = sorted(sample.toLocalIterator(), key=lambda r: r["doc_id"])
     quality = np.asarray([r["quality"] for r in rows], float)
