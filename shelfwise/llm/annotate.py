@@ -32,7 +32,8 @@ def add_columns(docs: DataFrame, text: str, added: str, start: Callable[[], Step
             new = step(utf8(part.column(len(kept))))
             yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], *new], names=schema.names)
 
-    source = docs.select(*(docs[c] for c in kept), docs[text].cast("string").alias("__text"))
+    # Numbered names keep the caller's columns apart from the text.
+    source = docs.select(*(docs[c].alias(f"c{at}") for at, c in enumerate(kept)), docs[text].cast("string").alias("text"))
     return source.mapInArrow(run, schema)
 
 

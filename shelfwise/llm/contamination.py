@@ -8,8 +8,10 @@ once; hits are reported as places in the original text.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import ahocorasick
@@ -24,7 +26,7 @@ from shelfwise.llm.annotate import portions, utf8
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 # Bytes of words stay, in lower case; all others become spaces.
 _PLAIN = bytes(b if WORD.match(bytes([b])) else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 500_000
 ADDED = "n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
 
 
@@ -46,11 +48,12 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     automaton; the documents pass through one scan for each block, usually one.
     """
     columns = [c for c in (docs.columns if keep is None else keep) if c not in StructType.fromDDL(ADDED).names]
-    found = docs.select(*(docs[c] for c in columns), docs["text"].cast("string").alias("__text"),
-                        F.expr("CAST(array() AS array<int>)").alias("__edges"), F.expr("CAST(array() AS array<string>)").alias("items"))
+    # The caller's columns travel in one, so that none can have the name of another.
+    found = docs.select(F.struct(*(docs[c] for c in columns)).alias("row"), docs["text"].cast("string").alias("text"),
+                        F.expr("CAST(array() AS array<int>)").alias("edges"), F.expr("CAST(array() AS array<string>)").alias("items"))
     for items in _blocks(benchmark):
-        found = _scan(found, columns, items, window)
-    return found.select(*columns, "n_words", "n_hit", "items", "spans")
+        found = _scan(found, items, window)
+    return found.select("row.*", "n_words", "n_hit", "items", "spans")
 
 
 def is_contaminated(least_share: float = 0.05):
@@ -73,38 +76,46 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
         yield block
 
 
-def _automaton(items: list[tuple[str, bytes]], window: int):
-    """The automaton over word numbers and the numbers; a pattern's value is its length and its items."""
-    numbers: dict[bytes, int] = {}
-    patterns: dict[tuple[int, ...], set[str]] = {}
-    for item, text in items:
-        words = tuple(numbers.setdefault(w, len(numbers) + 1) for w in words_of(text))
-        for at in range(max(1, len(words) - window + 1) if words else 0):
-            patterns.setdefault(words[at:at + window], set()).add(item)
-    machine = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for words, owners in patterns.items():
-        machine.add_word(words, (len(words), owners))
-    if patterns:
-        machine.make_automaton()
-    return machine, numbers
+@dataclass
+class _Patterns:
+    """A block of items; each Python worker builds the automaton once and keeps it for its later tasks."""
 
+    items: list[tuple[str, bytes]]
+    window: int
 
-def _scan(docs: DataFrame, columns: list[str], items: list[tuple[str, bytes]], window: int) -> DataFrame:
+    @functools.cached_property
+    def automaton(self) -> tuple[ahocorasick.Automaton, dict[bytes, int]]:
+        """The automaton over word numbers and the numbers; a pattern's value is its length and its items."""
+        numbers: dict[bytes, int] = {}
+        patterns: dict[tuple[int, ...], set[str]] = {}
+        for item, text in self.items:
+            words = tuple(numbers.setdefault(w, len(numbers) + 1) for w in words_of(text))
+            for at in range(max(1, len(words) - self.window + 1) if words else 0):
+                patterns.setdefault(words[at:at + self.window], set()).add(item)
+        machine = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for words, owners in patterns.items():
+            machine.add_word(words, (len(words), owners))
+        if patterns:
+            machine.make_automaton()
+        return machine, numbers
+
+
+def _scan(docs: DataFrame, items: list[tuple[str, bytes]], window: int) -> DataFrame:
     """Add the hits of one block to those found before.
 
-    ``__edges`` holds the hit words of a document: first and past-the-last
+    ``edges`` holds the hit words of a document: first and past-the-last
     position of each run, alternating.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-    before = docs.select(*columns, "__edges", "items", "__text")
+    shared = docs.sparkSession.sparkContext.broadcast(_Patterns(items, window))
+    before = docs.select("row", "edges", "items", "text")
     schema = StructType(before.schema.fields + StructType.fromDDL("n_words long, n_hit long, spans array<struct<start: long, end: long>>").fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine, numbers = _automaton(shared.value, window)
+        machine, numbers = shared.value.automaton
         for batch in portions(batches):
-            kept, (edges, owners) = batch.columns[:len(columns)], (c.to_pylist() for c in batch.columns[len(columns):-1])
+            edges, owners = (c.to_pylist() for c in batch.columns[1:3])
             sizes, hits, spans = [], [], []
-            for at, text in enumerate(utf8(batch.column("__text"))):
+            for at, text in enumerate(utf8(batch.column("text"))):
                 words = words_of(text)
                 coded = tuple(map(numbers.get, words, repeat(0)))
                 if any(coded):
@@ -112,10 +123,10 @@ def _scan(docs: DataFrame, columns: list[str], items: list[tuple[str, bytes]], w
                 sizes.append(len(words))
                 hits.append(sum(edges[at][1::2]) - sum(edges[at][::2]))
                 spans.append(_places(text, edges[at]) if edges[at] else [])
-            added = [pa.array(edges, pa.list_(pa.int32())), pa.array(owners, pa.list_(pa.string())), batch.column("__text"),
+            added = [pa.array(edges, pa.list_(pa.int32())), pa.array(owners, pa.list_(pa.string())), batch.column("text"),
                      pa.array(sizes, pa.int64()), pa.array(hits, pa.int64()),
                      pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
-            yield pa.RecordBatch.from_arrays([*kept, *added], names=schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *added], names=schema.names)
 
     return before.mapInArrow(run, schema)
 

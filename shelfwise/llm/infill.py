@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,7 +53,7 @@ def with_infill(docs: DataFrame, seed: str = "1", apply_percent: int = 90, spm_p
     group = [F.conv(F.substring(digest, 1 + 8 * at, 8), 16, 10).cast("long") for at in range(4)]
     form = (F.when((text == "") | text.rlike(MARKED) | (group[2] % 100 >= apply_percent), PLAIN)
             .when(group[3] % 100 < spm_percent, SPM).otherwise(PSM))
-    rows = docs.select(*(docs[c] for c in columns), group[0].alias("__one"), group[1].alias("__two"), form.alias("__form"), text.alias("__text"))
+    rows = docs.select(*_numbered(docs, columns), group[0].alias("one"), group[1].alias("two"), form.alias("form"), text.alias("text"))
     schema = StructType([docs.schema[c] for c in columns] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +73,7 @@ def with_restored(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     lacks a mark. A column named ``restored`` is replaced.
     """
     columns = [c for c in (docs.columns if keep is None else keep) if c != "restored"]
-    rows = docs.select(*(docs[c] for c in columns), docs["form"].cast("string").alias("__form"), docs["output"].cast("string").alias("__text"))
+    rows = docs.select(*_numbered(docs, columns), docs["form"].cast("string").alias("form"), docs["output"].cast("string").alias("output"))
     schema = StructType([docs.schema[c] for c in columns]).add("restored", "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,6 +84,11 @@ def with_restored(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return rows.mapInArrow(run, schema)
 
 
+def _numbered(docs: DataFrame, columns: list[str]) -> list[Column]:
+    """The caller's columns under names that differ from all others."""
+    return [docs[c].alias(f"c{at}") for at, c in enumerate(columns)]
+
+
 def _laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and where each begins (with the end of the last)."""
     column = texts.cast(pa.large_binary())

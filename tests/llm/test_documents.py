@@ -7,10 +7,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import contamination, language, line_quality, mixture, shards, token_counts
+from shelfwise.llm import contamination, infill, language, line_quality, mixture, shards, token_counts
+from shelfwise.llm.near_duplicates import without_near_duplicates
 from shelfwise.llm.personal_data import with_personal_data
 
 from .texts import LOWER, VOCABULARY, documents, none, sentence
@@ -97,7 +99,7 @@ def test_language_is_found_on_held_out_texts(spark):
     rows = [(sentence(rng, lang, rng.randint(6, 60)), lang) for lang in VOCABULARY for _ in range(60)]
     seen, new = rows[::2], rows[1::2]
     model = language.fit(spark.createDataFrame([*seen, (None, "en"), ("x", None)], "text string, lang string"))
-    odd = [("", None), (None, None), ("12 34 !?", None), ("long text " * 50_000, "en")]
+    odd = [("", None), (None, None), ("12 34 !? ½ ² ①", None), ("long text " * 50_000, "en")]
     found = language.with_language(spark.createDataFrame(new + odd, "text string, lang string"), model).collect()
     assert sum(r["lang"] == r["lang_pred"] for r in found[:len(new)]) >= 0.95 * len(new)
     assert [(r["lang_pred"], r["score"]) for r in found[len(new):-1]] == [("und", 0.0)] * 3 and all(0 <= r["score"] <= 1 for r in found)
@@ -153,6 +155,35 @@ def test_mixture_meets_its_targets(spark):
     assert mixture.mixed(docs).count() == sum(r["copies"] for r in found) and mixture.mixed(none(spark)).count() == 0
 
 
+def test_columns_of_any_name_are_returned_unchanged(spark):
+    """Operators that keep all columns must not confuse them with their own."""
+    names = ("row grp spread bytes words number part piece pieces large first id hash src place bucket size_of level weight room full last within ahead "
+             "expected edges found key at __text __id __hash __row __one __form __edges score_of").split()
+    docs = documents(spark).select("doc_id", "text", "source", *(F.lit(name).alias(name) for name in names))
+    rng = random.Random(1)
+    model = language.fit(spark.createDataFrame([(sentence(rng, lang, 9), lang) for lang in VOCABULARY for _ in range(5)], "text string, lang string"))
+    benchmark = spark.createDataFrame([(1, "the of and")], "item_id long, text string")
+    quality = line_quality.LineModel(np.zeros(line_quality.FEATURES), np.zeros((2, 2)))
+    for found in (shards.with_shards(docs, 4), mixture.with_copies(docs), mixture.mixed(docs), language.with_language(docs, model), with_personal_data(docs),
+                  line_quality.with_quality(docs, quality), contamination.with_contamination(docs, benchmark), infill.with_restored(infill.with_infill(docs)),
+                  without_near_duplicates(docs), token_counts.with_token_counts(docs, [("▁", -1.0), ("a", -2.0)])):
+        first = found.select(*names).distinct().collect()
+        assert len(first) == 1 and list(first[0]) == names
+
+
+def test_shards_of_few_texts_are_level(spark, small_dir):
+    sizes = Counter()
+    for r in shards.with_shards(spark.read.parquet(f"{small_dir}/documents.parquet")).select("shard", "size").collect():
+        sizes[r["shard"]] += r["size"]
+    assert len(sizes) == 24 and max(sizes.values()) <= 1.02 * min(sizes.values())
+
+
+def test_groups_that_fit_in_a_shard_stay_whole(spark):
+    rows = [(at, "copy " * 40 if at % 10 == 0 else f"text {at} " * 20) for at in range(1000)]
+    found = shards.with_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=4)
+    assert found.where("text LIKE 'copy%'").select("shard").distinct().count() == 1
+
+
 def test_shards_are_balanced_and_numbered(spark):
     rng = random.Random(8)
     rows = [(at, None if at % 90 == 0 else "hot copy " * 20 if at % 3 == 0 else sentence(rng, "en", rng.randint(1, 60))) for at in range(3000)]
