@@ -165,6 +165,8 @@ def _candidates(texts: DataFrame, words: int, percent: int, common: np.ndarray)
                 if len(shingles):
                     found.setdefault(set_id(shingles), shingles)
             if found:
+                # In ascending order, so that sets link to the smallest of a key. Groups then need few rounds to join.
+                found = dict(sorted(found.items()))
                 made = [path_keys(s, shared.value, percent) for s in found.values()]
                 ids = np.repeat(np.fromiter(found, np.int64, len(found)), [len(k) for k in made])
                 # Small sets match only their equals and have no keys.
@@ -186,7 +188,7 @@ def _candidates(texts: DataFrame, words: int, percent: int, common: np.ndarray)
 
     schema = "key long, set_id long, hub long"
     keyed = texts.select("text").mapInArrow(keys, schema)
-    return (keyed.repartition("key").sortWithinPartitions("key")
+    return (keyed.repartition("key").sortWithinPartitions("key", "set_id")
             .mapInArrow(hubs, "a long, b long").distinct())
 
 
