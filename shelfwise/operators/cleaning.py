@@ -38,10 +38,12 @@ def one_copy(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Keep one row per ``(source, row_id)``, with only ``columns`` (default: all).
 
     Repeated loads of a file leave identical copies, so ``distinct`` over the
-    needed columns is enough: it plans as a hash aggregate with map-side
-    dedup, and long free-text columns a job does not use are never hashed.
+    needed columns is enough: it plans as a hash aggregate, and long free-text
+    columns a job does not use are never hashed. Rows are dealt by ``source``
+    first, as reports group, join and order them by it next; so this is the
+    only shuffle of the lines. A source is one workbook, whose size is bounded.
     """
-    return (raw.select(*columns) if columns else raw).distinct()
+    return (raw.select(*columns) if columns else raw).repartition("source").distinct()
 
 
 def sales_column_presence(raw_sales: DataFrame) -> DataFrame:

@@ -38,16 +38,15 @@ class SalesHistory:
     """Every shop's sales lines, each as its newest export has it, in tables under ``path``."""
 
     path: str
-    buckets: int = 16
 
     @property
     def lines(self) -> MergedTable:
-        return MergedTable(f"{self.path}/lines", SALE_ROWS_SCHEMA, "shop", exports.newest_sale_rows, self.buckets)
+        return MergedTable(f"{self.path}/lines", SALE_ROWS_SCHEMA, exports.newest_sale_rows)
 
     @property
     def columns(self) -> MergedTable:
         """Which exports type totals and profits at all."""
-        return MergedTable(f"{self.path}/columns", "source string, _has_total boolean, _has_profit boolean", "source", _presence, 4)
+        return MergedTable(f"{self.path}/columns", "source string, _has_total boolean, _has_profit boolean", _presence)
 
     def add(self, raw_sales: DataFrame) -> None:
         """Merge sales rows, also of exports that were merged before."""
@@ -70,17 +69,15 @@ class StockHistory:
     """Every shop's products, each as its newest snapshot has it, in tables under ``path``."""
 
     path: str
-    buckets: int = 16
 
     @property
     def rows(self) -> MergedTable:
-        return MergedTable(f"{self.path}/rows", STOCK_ROWS_SCHEMA, "shop", exports.newest_stock_rows, self.buckets)
+        return MergedTable(f"{self.path}/rows", STOCK_ROWS_SCHEMA, exports.newest_stock_rows)
 
     @property
     def exports(self) -> MergedTable:
         """The exports seen, by the sheet they were seen in."""
-        return MergedTable(f"{self.path}/exports", "shop string, source string, exported_at timestamp_ntz, sheet string", "source",
-                           DataFrame.distinct, 4)
+        return MergedTable(f"{self.path}/exports", "shop string, source string, exported_at timestamp_ntz, sheet string", DataFrame.distinct)
 
     def add_exports(self, raw: DataFrame, sheet: str) -> None:
         """Note the exports that hold ``raw`` rows of ``sheet``."""
@@ -111,4 +108,4 @@ def _newest_upload(cells: DataFrame) -> DataFrame:
 
 def uploaded_cells(path: str) -> MergedTable:
     """The sheets of each workbook's newest upload, in a table at ``path``."""
-    return MergedTable(path, SHEET_CELLS_SCHEMA, "source", _newest_upload)
+    return MergedTable(path, SHEET_CELLS_SCHEMA, _newest_upload)

@@ -94,10 +94,10 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Moving-average units per shop and product for the four weeks after the latest export."""
+    """Smoothed, seasonal units per shop and product for the four weeks after the latest export."""
     return planning.demand_forecast(_merged(spark, root), _latest(spark, root))
 
 
 def product_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Products of each shop segmented by revenue, units, margin and recency scores."""
+    """Products of each shop clustered by revenue, units, margin and recency."""
     return planning.product_segments(_merged(spark, root), _latest(spark, root))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import approx, baskets, demand_shifts as shifts, exports, printing, product_search as search, restocking, stale_risk, stockouts
 from shelfwise.operators.cleaning import SALES_TEXT_COLUMNS, Store, clean_purchases, clean_sales, clean_stock
-from shelfwise.plans.common import load_store
-from shelfwise.session import stored, table_tag, work_dir
+from shelfwise.plans.common import load_store, written
+from shelfwise.session import stored
 from shelfwise.sources.tables import read_purchase_rows, read_sale_rows, read_stock_rows
 
 SEARCHES = ("capa silicone preto", "cabo usb-c 2m", "fone sem fio", "pelicula", "carregador turbo veicular")
@@ -25,13 +25,6 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
     return stored(exports.latest_export_per_shop(read_stock_rows(spark, root), read_sale_rows(spark, root), read_purchase_rows(spark, root)), "latest-exports")
 
 
-def _written(table: DataFrame, root: str, name: str) -> DataFrame:
-    """Replace the table ``name`` in the shared folder and return it."""
-    path = f"{work_dir(table.sparkSession)}/insights/{name}/{table_tag(root)}"
-    table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def stale_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """The products in stock of each shop's newest export, with the chance that none is sold for sixty days."""
     latest = _latest(spark, root)
@@ -60,12 +53,12 @@ def product_search(spark: SparkSession, root: str, searches: Sequence[str] = SEA
     """The ten best product names of each shop for each search text; the word index is written first."""
     newest = _latest(spark, root).select(F.col("latest_source").alias("source"))
     names = (read_stock_rows(spark, root).join(newest, "source", "left_semi").where("product IS NOT NULL").select("shop", "product").distinct())
-    return search.search_products(_written(search.word_index(names), root, "word_index"), searches)
+    return search.search_products(written(search.word_index(names), root, "word_index"), searches)
 
 
 def customer_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated customers of each shop over every span of months, from one written summary for each month."""
-    return approx.customer_reach(_written(approx.monthly_customers(_merged(spark, root, ["customer"])), root, "monthly_customers"))
+    return approx.customer_reach(written(approx.monthly_customers(_merged(spark, root, ["customer"])), root, "monthly_customers"))
 
 
 def demand_shifts(spark: SparkSession, root: str) -> DataFrame:
@@ -90,4 +83,4 @@ def printed_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Every report of each export as written lines of Brazilian display text."""
     store = Store(stock=clean_stock(read_stock_rows(spark, root)), sales=clean_sales(read_sale_rows(spark, root), SALES_TEXT_COLUMNS),
                   purchases=clean_purchases(read_purchase_rows(spark, root)))
-    return _written(printing.printed_dashboard(store), root, "printed_dashboard")
+    return written(printing.printed_dashboard(store), root, "printed_dashboard")

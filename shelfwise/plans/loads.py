@@ -2,11 +2,12 @@
 
 A load writes each batch of new exports into its own partition
 (``load_batch``), tagged by a hash of the exports it holds, and writes its
-summary (or log) last. The summary is the commit record: readers take only
-batches listed there. A rerun after a stop recomputes the same tag for the
-same pending exports and overwrites that partition, so the tables end up
-as one clean run would leave them; exports already committed are skipped,
-so older batches are never rewritten.
+summary (or log) last. The summary is the commit record: readers take each
+export from the last batch listed there. A rerun after a stop recomputes the
+same tag for the same pending exports and overwrites that partition, so the
+tables end up as one clean run would leave them. Exports already committed are
+skipped, unless more of their rows have arrived; older batches are never
+rewritten.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog, inventory, kpis, rankings, sales
 from shelfwise.operators.cleaning import Store, clean_purchases, clean_sales, clean_stock
+from shelfwise.operators.ordering import top_k
 from shelfwise.plans.ingest import ingest
 from shelfwise.session import read_if_present, stored, table_tag, work_dir
 from shelfwise.sources import workbooks as wb
@@ -59,27 +61,31 @@ def load_summary(raw: RawSheets) -> DataFrame:
         *[F.sum(f).cast("bigint").alias(f) for f in figures])
 
 
+def _current(summary: DataFrame) -> DataFrame:
+    """The last load of each export: the one that found the most rows."""
+    rows = F.col("stock_lines") + F.col("sale_lines") + F.col("purchase_lines") + F.col("repeated_copies")
+    return top_k(summary, ["source"], [rows.desc(), F.asc(BATCH)], 1).drop("rank")
+
+
 def load_sheet_tables(spark: SparkSession, raw: RawSheets, out: str) -> DataFrame:
-    """Clean and write the exports not loaded yet; return the summary of all loads."""
+    """Clean and write the exports that aren't loaded with all their rows; return the summary of what is loaded."""
     summary_path = os.path.join(out, "summary")
-    done = read_if_present(spark, summary_path)
-    if done is not None:
-        loaded = done.select("source")
-        raw = RawSheets(*(t.join(loaded, "source", "left_anti") for t in (raw.stock, raw.sales, raw.purchases)))
-    pending = stored(load_summary(raw), "pending-loads")
+    found, done = load_summary(raw), read_if_present(spark, summary_path)
+    pending = stored(found if done is None else found.subtract(_current(done).select(found.columns)), "pending-loads")
     if not pending.isEmpty():
-        tag = _tag(pending.select("source"), ["source"])
-        _write(clean_stock(raw.stock), os.path.join(out, "stock"), tag)
-        _write(clean_sales(raw.sales), os.path.join(out, "sales"), tag)
-        _write(clean_purchases(raw.purchases), os.path.join(out, "purchases"), tag)
+        tag = _tag(pending, pending.columns)
+        stock, sold, bought = (t.join(pending.select("source"), "source", "left_semi") for t in (raw.stock, raw.sales, raw.purchases))
+        _write(clean_stock(stock), os.path.join(out, "stock"), tag)
+        _write(clean_sales(sold), os.path.join(out, "sales"), tag)
+        _write(clean_purchases(bought), os.path.join(out, "purchases"), tag)
         _write(pending, summary_path, tag)
-    return spark.read.parquet(summary_path).drop(BATCH)
+    return _current(spark.read.parquet(summary_path)).drop(BATCH)
 
 
 def read_loaded(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """A loaded table, restricted to committed batches."""
-    committed = spark.read.parquet(os.path.join(out, "summary")).select(BATCH).distinct()
-    return spark.read.parquet(os.path.join(out, table)).join(committed, BATCH, "left_semi").drop(BATCH)
+    """A loaded table, with each export's rows from its last committed batch."""
+    committed = _current(spark.read.parquet(os.path.join(out, "summary"))).select("source", BATCH)
+    return spark.read.parquet(os.path.join(out, table)).join(committed, ["source", BATCH], "left_semi").drop(BATCH)
 
 
 def ingest_workbooks(spark: SparkSession, cells: DataFrame, out: str) -> DataFrame:
@@ -114,8 +120,8 @@ def write_dashboard(spark: SparkSession, cells: DataFrame, out: str) -> DataFram
     """Ingest decoded workbooks and write every report of their dashboards under ``out``.
 
     The reports are ``weekly_revenue`` and ``sales_ledger`` of the opening
-    month, ``stock_report``, ``top_stock``, ``stale_stock`` and
-    ``product_catalog``. All describe each source's latest upload and replace
+    month, ``stock_report``, ``top_stock``, ``stale_stock``, the same as display
+    text in ``stale_stock_report``, and ``product_catalog``. All describe each source's latest upload and replace
     those of earlier runs. Returns, and writes last, the ``dashboard`` table:
     one row per source with its opening figures, best sellers and stale stock.
     """
@@ -136,6 +142,7 @@ def write_dashboard(spark: SparkSession, cells: DataFrame, out: str) -> DataFram
     written(inventory.top_stock(stock), "top_stock")
     written(catalog.catalog_cards(catalog.product_catalog(store)), "product_catalog")
     stale = written(inventory.stale_stock(store), "stale_stock")
+    written(inventory.stale_stock_report(stale), "stale_stock_report")
 
     def products(ranked: DataFrame, name: str) -> DataFrame:
         """The few ranked products of each source as a list."""

@@ -16,7 +16,7 @@ from shelfwise.operators import assortment, costing, dashboard, exports, kpis, r
 from shelfwise.operators.cleaning import (SALES_TEXT_COLUMNS, clean_purchases, clean_sales,
                                           clean_stock)
 from shelfwise.operators.history import SalesHistory, StockHistory
-from shelfwise.plans.common import load_store
+from shelfwise.plans.common import load_store, written
 from shelfwise.session import stored, table_tag, work_dir
 from shelfwise.sources.tables import read_purchase_rows, read_sale_rows, read_stock_rows
 
@@ -43,18 +43,18 @@ def _purchases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_sale_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Typed sales lines of every export."""
-    return _sales(spark, root)
+    """Typed sales lines of every export, kept as a table in the shared folder."""
+    return written(_sales(spark, root), root, "clean_sale_rows")
 
 
 def clean_purchase_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Typed purchase lines of every export."""
-    return _purchases(spark, root)
+    """Typed purchase lines of every export, kept as a table in the shared folder."""
+    return written(_purchases(spark, root), root, "clean_purchase_rows")
 
 
 def clean_stock_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Typed stock rows of every export."""
-    return _stock(spark, root)
+    """Typed stock rows of every export, kept as a table in the shared folder."""
+    return written(_stock(spark, root), root, "clean_stock_rows")
 
 
 # ------------------------------------------------------------- figures

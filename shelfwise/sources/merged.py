@@ -1,69 +1,85 @@
 """Parquet tables kept current by merging new rows into them.
 
-A table's rows lie in buckets chosen by a key. A merge rewrites only the
-buckets that the new rows touch, under a new version, and then appends one
-file to ``commits`` that names them. Readers take each bucket's last committed
-version, so a merge that stops halfway is never seen; the next one writes over
-what it left. Merging the same rows again changes nothing, because the old and
-new rows are reduced together by a rule that keeps the newest.
-
-Versions that a later merge replaced stay on disk for readers that still use
-them. Those no longer named by the newest commits may be removed at any time.
+A merge writes the new rows as a further part of the table and leaves the
+others alone; readers reduce all live parts together by a rule that keeps the
+newest rows. Parts that have become small beside what came after them are
+written together into one, so a table has few parts, and a row is rewritten
+only when the table has grown by half since.
+
+Each merge ends by appending one file to ``merges``, which names its part and
+the first of the parts that it replaces. A merge that stops halfway is never seen; the next
+one writes over what it left. Merging the same rows again changes nothing.
+
+Replaced parts stay on disk for readers that still use them. Those that
+``live_parts`` doesn't name may be removed at any time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelfwise.session import read_if_present
 
+GROWTH = 2
+
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table at ``path`` whose rows are reduced by ``newest`` and placed by ``key``.
+    """A table at ``path`` whose rows are reduced by ``newest``.
 
-    More ``buckets`` mean less to rewrite when few keys change. Their number
-    must stay the same for the life of a table.
+    Reducing must not depend on the order or grouping of the parts.
     """
 
     path: str
     schema: str
-    key: str
     newest: Callable[[DataFrame], DataFrame]
-    buckets: int = 16
 
-    def _versions(self, spark: SparkSession) -> dict[int, int]:
-        """The live version of each bucket; at most ``buckets`` entries."""
-        commits = read_if_present(spark, f"{self.path}/commits")
-        return {} if commits is None else {r["bucket"]: r["version"] for r in commits.groupBy("bucket").agg(
-            F.max("version").alias("version")).collect()}
+    def live_parts(self, spark: SparkSession) -> list[Row]:
+        """``part, replaces, rows`` of each part that counts, newest first. There are few, as their sizes grow."""
+        merges, live = read_if_present(spark, f"{self.path}/merges"), []
+        for row in [] if merges is None else merges.orderBy("part", ascending=False).toLocalIterator():
+            if not live or row["part"] < live[-1]["replaces"]:
+                live.append(row)
+        return live
 
-    def _rows(self, spark: SparkSession, versions: dict[int, int]) -> DataFrame:
-        if not versions:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(
-            *(f"{self.path}/data/version={version}/bucket={bucket}" for bucket, version in sorted(versions.items())))
+    def _part(self, number: int) -> str:
+        return f"{self.path}/data/part={number}"
+
+    def _rows(self, spark: SparkSession, parts: list[int]) -> DataFrame:
+        # Each part is reduced already.
+        tables = [spark.read.schema(self.schema).parquet(self._part(number)) for number in parts]
+        return tables[0] if len(tables) == 1 else self.newest(reduce(DataFrame.unionByName, tables)).select(tables[0].columns)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as of the last finished merge."""
-        return self._rows(spark, self._versions(spark))
+        live = self.live_parts(spark)
+        return self._rows(spark, [row["part"] for row in live]) if live else spark.createDataFrame([], self.schema)
+
+    def _write(self, rows: DataFrame, number: int) -> int:
+        """Write a part and return its number of rows."""
+        rows.write.mode("overwrite").parquet(self._part(number))
+        return rows.sparkSession.read.schema(self.schema).parquet(self._part(number)).count()
 
     def merge(self, rows: DataFrame) -> None:
         """Merge ``rows``, which may repeat rows of the table or of each other."""
-        spark = rows.sparkSession
-        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias("bucket")
-        touched = [r["bucket"] for r in rows.select(bucket).distinct().collect()]
-        if not touched:
+        spark, live = rows.sparkSession, self.live_parts(rows.sparkSession)
+        number = replaces = live[0]["part"] + 1 if live else 0
+        columns = spark.createDataFrame([], self.schema).columns
+        size = total = self._write(self.newest(rows.select(columns)).select(columns), number)
+        if not size:
             return
-        versions = self._versions(spark)
-        version = max(versions.values(), default=-1) + 1
-        old = self._rows(spark, {b: v for b, v in versions.items() if b in touched})
-        # Rebalancing splits the bucket of a very large key over several files.
-        (self.newest(rows.select(old.columns).unionByName(old)).select(*old.columns, bucket).hint("rebalance", F.col("bucket"))
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/version={version}"))
-        spark.createDataFrame([(version, b) for b in touched], "version int, bucket int").coalesce(1).write.mode("append").parquet(
-            f"{self.path}/commits")
+        joined = [number]
+        for row in live:
+            if row["rows"] > GROWTH * total:
+                break
+            joined.append(row["part"])
+            replaces, total = row["replaces"], total + row["rows"]
+        if len(joined) > 1:
+            number += 1
+            size = self._write(self._rows(spark, joined), number)
+        spark.createDataFrame([(number, replaces, size)], "part int, replaces int, rows long").coalesce(1).write.mode("append").parquet(
+            f"{self.path}/merges")

@@ -11,6 +11,7 @@ resumes from its checkpoint and picks up only new files.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from shelfwise.operators.cleaning import Store, clean_purchases, clean_sales, cl
 from shelfwise.operators.history import SalesHistory, StockHistory, uploaded_cells
 from shelfwise.operators.measures import zsum
 from shelfwise.operators.ordering import previous_in_order
-from shelfwise.session import read_if_present
 from shelfwise.sources import workbooks as wb
 from shelfwise.streaming.logs import FILES_PER_BATCH, land, read_log, run_available, stream_table
 from shelfwise.streaming.per_export import kept_results
@@ -81,23 +81,22 @@ def watermarks(exported: DataFrame, days: int = WATERMARK_DAYS) -> DataFrame:
 
 
 def source_kpis(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Headline figures of each export, appended once per export to a result table.
+    """Headline figures of each export, kept in a result table.
 
-    The three sheet streams land first; then every export not yet in the
-    result table gets its row. Re-delivered exports are already present and
-    are skipped, so each export's row is written once.
+    The three sheet streams land first. An export's figures are worked out
+    once, and again only if more of its rows arrive later; a repeated
+    delivery changes nothing.
     """
-    result = f"{out}/source_kpis"
-    written = read_if_present(spark, result)
+    logs = {name: _landed(spark, root, out, name) for name in ("stock_rows", "sale_rows", "purchase_rows")}
+    keys = reduce(DataFrame.unionByName, [log.select("source", "row_id", F.lit(name).alias("sheet")) for name, log in logs.items()])
+    arrived = keys.distinct().groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
 
-    def fresh(name: str) -> DataFrame:
-        rows = _landed(spark, root, out, name)
-        return rows if written is None else rows.join(written.select("source"), "source", "left_anti")
+    def figures(due: DataFrame) -> DataFrame:
+        stock, sold, bought = (log.join(due.select("source"), "source", "left_semi") for log in logs.values())
+        return kpis.kpi_summary(Store(stock=clean_stock(stock), sales=clean_sales(sold), purchases=clean_purchases(bought)))
 
-    store = Store(stock=clean_stock(fresh("stock_rows")), sales=clean_sales(fresh("sale_rows")),
-                  purchases=clean_purchases(fresh("purchase_rows")))
-    kpis.kpi_summary(store).write.mode("append").parquet(result)
-    return spark.read.parquet(result)
+    measures = ", ".join(f"{name} {kind}" for name, kind in kpis.KPI_FIGURES.items())
+    return kept_results(keys, arrived, F.col("rows"), f"{out}/source_kpis", f"source string, {measures}", figures)
 
 
 def _sized_exports(log: DataFrame) -> DataFrame:

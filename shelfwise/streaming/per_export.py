@@ -32,7 +32,7 @@ def kept_results(log: DataFrame, exports: DataFrame, basis: Column, path: str, s
     by an empty row, so it isn't worked out again either.
     """
     spark = log.sparkSession
-    kept = MergedTable(path, f"{schema}, basis bigint, seen bigint, empty boolean", "source", _last_worked_out)
+    kept = MergedTable(path, f"{schema}, basis bigint, seen bigint, empty boolean", _last_worked_out)
     based = exports.where("source IS NOT NULL").withColumn("basis", basis)
     due = stored(based.join(kept.read(spark).select("source", "basis"), ["source", "basis"], "left_anti"), "due")
     if not due.isEmpty():

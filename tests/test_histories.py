@@ -10,7 +10,7 @@ from shelfwise.operators import names
 from shelfwise.operators.cleaning import clean_sales
 from shelfwise.operators.history import SalesHistory, StockHistory
 from shelfwise.plans import ingest, loads, reports
-from shelfwise.session import new_folder
+from shelfwise.session import new_folder, stored
 from shelfwise.sources.tables import read_purchase_rows, read_sale_rows, read_sheet_cells, read_stock_rows
 from shelfwise.streaming import jobs
 from tests.compare import assert_same, duck
@@ -44,7 +44,7 @@ def test_exports_merged_in_part_are_completed(spark, small_dir, odd_dir):
     for root in (small_dir, odd_dir):
         for kind, read in ((SalesHistory, read_sale_rows), (StockHistory, read_stock_rows)):
             # Of repeated sheet rows either copy may count, so one is taken.
-            raw = read(spark, root).dropDuplicates(["source", "row_id"]).localCheckpoint()
+            raw = stored(read(spark, root).dropDuplicates(["source", "row_id"]), "one-copy")
             whole, parts = kind(new_folder(spark, "whole")), kind(new_folder(spark, "parts"))
             whole.add(raw)
             parts.add_new(raw.where("row_id % 3 = 0"))
@@ -62,12 +62,25 @@ def test_unfinished_merge_is_not_seen(spark, small_dir):
     history.add(raw.where("row_id < 5"))
     before = history.read(spark).count()
     # Data of a merge that stopped before its commit.
-    raw.limit(7).withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(f"{history.path}/lines/data/version=1")
+    raw.limit(7).write.parquet(f"{history.path}/lines/data/part=1")
     assert history.read(spark).count() == before
     history.add(raw)
     assert same(history.read(spark), reports.current_sales_merge(spark, small_dir))
 
 
+def test_a_merge_writes_about_what_is_new(spark, medium_dir):
+    raw = read_sale_rows(spark, medium_dir)
+    history, last = SalesHistory(new_folder(spark, "growing")), raw.agg(F.max_by("source", "exported_at")).first()[0]
+    history.add(raw.where(F.col("source") != last))
+    large = history.lines.live_parts(spark)
+    for _ in range(3):
+        history.add(raw.where(F.col("source") == last))
+    parts = history.lines.live_parts(spark)
+    assert len(large) == 1 and len(parts) == 2 and parts[1] == large[0]
+    assert parts[0]["rows"] == raw.where(F.col("source") == last).select("shop", "row_id").distinct().count() < large[0]["rows"] / 10
+    assert same(history.read(spark), reports.current_sales_merge(spark, medium_dir))
+
+
 def test_current_stock(spark, small_dir, odd_dir):
     for root in (small_dir, odd_dir):
         kept = ["shop", "product", "source", "row_id", "exported_at", "in_latest"]
@@ -104,6 +117,19 @@ def test_results_of_exports_follow_deliveries_out_of_order(spark, small_dir):
     assert jobs.late_sales(spark, root, out).inputFiles() == late.inputFiles()
 
 
+def test_figures_are_completed_when_stock_comes_later(spark, small_dir):
+    root, out = new_folder(spark, "exports"), new_folder(spark, "stream")
+    read_sale_rows(spark, small_dir).write.parquet(f"{root}/sale_rows.parquet")
+    read_purchase_rows(spark, small_dir).write.parquet(f"{root}/purchase_rows.parquet")
+    read_stock_rows(spark, small_dir).where("row_id < 3").write.parquet(f"{root}/stock_rows.parquet")
+    jobs.source_kpis(spark, root, out)
+    read_stock_rows(spark, small_dir).write.mode("append").parquet(f"{root}/stock_rows.parquet")
+    found = jobs.source_kpis(spark, root, out)
+    assert same(found, reports.kpi_summary(spark, small_dir))
+    read_stock_rows(spark, small_dir).limit(9).write.mode("append").parquet(f"{root}/stock_rows.parquet")
+    assert jobs.source_kpis(spark, root, out).inputFiles() == found.inputFiles()
+
+
 def test_stock_listing_shows_the_sheet(spark, small_dir, odd_dir):
     for root in (small_dir, odd_dir):
         cells = {(r["source"], r["modified_at"], r["row_id"]): r["cells"] for r in read_sheet_cells(spark, root).where("sheet = 'ESTOQUE'").collect()}

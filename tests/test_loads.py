@@ -6,7 +6,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shelfwise.plans import checks, loads
+from shelfwise.operators.cleaning import SALES_COLUMNS
+from shelfwise.plans import checks, ingest, loads, reports, streams
+from shelfwise.plans.cleaning_sql import CLEAN_SALE_ROWS_SQL
+from shelfwise.session import table_tag, work_dir
 from shelfwise.sources.tables import RawSheets, read_raw_sheets, read_sheet_cells
 from tests.compare import assert_same, duck
 
@@ -51,6 +54,25 @@ def test_sheet_load_appends_new_exports_only(spark, small_dir):
         loads.read_loaded(spark, out, "sales").count()
 
 
+def test_exports_loaded_in_part_are_completed(spark, small_dir):
+    out, raw = tempfile.mkdtemp(prefix="load-"), read_raw_sheets(spark, small_dir)
+    loads.load_sheet_tables(spark, RawSheets(*(t.where("row_id % 3 = 0") for t in (raw.stock, raw.sales, raw.purchases))), out)
+    for _ in range(2):
+        assert_same(loads.load_sheet_tables(spark, raw, out).drop("undated_sales"), duck(small_dir), SUMMARY_SQL)
+    assert_same(loads.read_loaded(spark, out, "sales").select(SALES_COLUMNS), duck(small_dir), CLEAN_SALE_ROWS_SQL)
+
+
+def test_typed_tables_are_kept_and_reruns_leave_them_the_same(spark, small_dir):
+    for job, name in ((reports.clean_sale_rows, "clean_sale_rows"), (reports.clean_purchase_rows, "clean_purchase_rows"),
+                      (reports.clean_stock_rows, "clean_stock_rows"), (streams.workbook_incremental_ingest, "workbook_sales")):
+        first = sorted(map(repr, job(spark, small_dir).collect()))
+        assert first and sorted(map(repr, job(spark, small_dir).collect())) == first
+        assert sorted(map(repr, spark.read.parquet(f"{work_dir(spark)}/tables/{name}/{table_tag(small_dir)}").collect())) == first
+    for name, job in (("workbook_stock", ingest.workbook_stock_table), ("workbook_purchases", ingest.workbook_purchases_table)):
+        kept = spark.read.parquet(f"{work_dir(spark)}/tables/{name}/{table_tag(small_dir)}")
+        assert sorted(map(repr, kept.collect())) == sorted(map(repr, job(spark, small_dir).collect()))
+
+
 def test_workbook_ingest_log_and_rerun(spark, small_dir):
     out = tempfile.mkdtemp(prefix="ingest-")
     cells = read_sheet_cells(spark, small_dir)

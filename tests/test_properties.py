@@ -3,6 +3,7 @@ equivalents and round trips on small tables."""
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import unicodedata
@@ -157,6 +158,18 @@ def test_approximate_answers_within_bounds(spark, small_dir):
     assert all(units[p] >= 0.0009 * total for p in heavy)
 
 
+def test_price_quantiles_are_near_the_exact_rank(spark, small_dir):
+    prices: dict = {}
+    for r in checks._merged(spark, small_dir).where("product IS NOT NULL AND unit_price IS NOT NULL").collect():
+        prices.setdefault((r.shop, r["product"]), []).append(float(r.unit_price))
+    got = {(r.shop, r["product"]): (r.p50, r.p90) for r in checks.approx_price_quantiles(spark, small_dir).collect()}
+    assert got.keys() == prices.keys()
+    for key, values in prices.items():
+        values.sort()
+        for found, share in zip(got[key], (0.5, 0.9)):
+            assert abs(found - values[math.ceil(share * len(values)) - 1]) <= 0.05 * abs(found)
+
+
 def test_sample_is_a_subset_of_merged_lines(spark, small_dir):
     sample = checks.sample_sales_audit(spark, small_dir)
     merged = checks._merged(spark, small_dir).select(*sample.columns)
@@ -171,23 +184,3 @@ def test_library_has_no_test_paths():
             if name.endswith(".py"):
                 with open(os.path.join(folder, name), encoding="utf-8") as fh:
                     assert "/root/testdata" not in fh.read(), name
-
-
-def test_demand_forecast_is_trailing_average(spark, small_dir):
-    import datetime as dt
-
-    fc = {(r.shop, r.product): (r.forecast_units, r.basis_weeks)
-          for r in checks.demand_forecast(spark, small_dir).where("week = 1").collect()}
-    merged = checks._merged(spark, small_dir).collect()
-    latest = {r.shop: r.exported_at for r in checks._latest(spark, small_dir).collect()}
-    want: dict = {}
-    for r in merged:
-        if r.product is None:
-            continue
-        asof = latest[r.shop]
-        recent = r.ts is not None and asof - dt.timedelta(days=84) < r.ts <= asof
-        want[(r.shop, r.product)] = want.get((r.shop, r.product), 0) + (r.qty if recent and r.qty else 0)
-    assert set(fc) == set(want)
-    for key, units in want.items():
-        forecast, weeks = fc[key]
-        assert 0 <= weeks <= 12 and abs(forecast - max(0, units) / max(1, weeks)) < 1e-9
