@@ -8,10 +8,11 @@ Arrow batches.
 Clusters link names within edit distance 2. Candidate pairs come from an
 exact blocking rule instead of comparing all pairs: split a name into four
 segments; a name within two edits of it must contain two of them unchanged.
-Inserted and deleted characters before, between and after the two shift them,
-by two places altogether. So a key covers half of a name, and names that only
-share a common word do not meet. Each name emits six index keys and 150 probe
-keys; only matching pairs are verified with Spark's ``levenshtein``.
+Characters inserted in or deleted from the other two shift them, each by one
+place, or one of the two by two. So a key covers half of a name, and names that
+only share a common word do not meet. Each name emits 6 keys to be found by
+names of its length or longer, and 27 to find such that are no longer than it;
+only matching pairs are verified with Spark's ``levenshtein``.
 """
 
 from __future__ import annotations
@@ -70,37 +71,54 @@ def product_name_variants(texts: DataFrame) -> DataFrame:
     return grouped.where(F.size("variants") >= 2).select("shop", "normal", "variants", "lines")
 
 
-def _segment(length: Column, i: int) -> tuple[Column, Column]:
+def _shifts() -> list[tuple[int, ...]]:
+    """``first, second, before, between, after`` for two unchanged segments and the places that edits in the other two add around them.
+
+    Two edits in one segment count as one in each of two that lie on the same
+    side, so a change of one place for each segment covers all. The longer of
+    two names looks for the other, so no case shortens it.
+    """
+    found = set()
+    for first, second in combinations(range(SEGMENTS), 2):
+        others = [i for i in range(SEGMENTS) if i not in (first, second)]
+        for changes in product((-1, 0, 1), repeat=MAX_EDITS):
+            places = [0, 0, 0]
+            for other, change in zip(others, changes):
+                places[(other > first) + (other > second)] += change
+            if sum(places) >= 0:
+                found.add((first, second, *places))
+    return sorted(found)
+
+
+def _segment(length: Column, i: Column) -> tuple[Column, Column]:
     """1-based start and length of segment ``i`` of a name of ``length``; the last ones take the rest."""
     base, longer_from = F.floor(length / SEGMENTS).cast("int"), SEGMENTS - length % SEGMENTS
-    return F.lit(i) * base + F.greatest(F.lit(0), F.lit(i) - longer_from) + 1, base + (longer_from <= i).cast("int")
+    return i * base + F.greatest(F.lit(0), i - longer_from) + 1, base + (longer_from <= i).cast("int")
 
 
-def _pair_keys(length: Column, before: Column, between: Column) -> Column:
-    """One key for each two segments of a name of ``length``, read from ``normal`` at shifted places."""
-    keys = []
-    for i, j in combinations(range(SEGMENTS), 2):
-        (start_i, size_i), (start_j, size_j) = _segment(length, i), _segment(length, j)
-        keys.append(F.xxhash64(length, F.lit(i), F.lit(j), F.substring("normal", start_i + before, size_i),
-                               F.substring("normal", start_j + before + between, size_j)))
-    return F.explode(F.array(*keys)).alias("key")
+def _with_keys(names: DataFrame, shifts: list[tuple[int, ...]], name: str) -> DataFrame:
+    """``shop, key`` and the name for each of ``shifts``, where the two segments are those of the unshifted name."""
+    fields = ("first", "second", "before", "between", "after")
+    cases = F.array(*(F.struct(*(F.lit(n).alias(field) for n, field in zip(shift, fields))) for shift in shifts))
+    first, second, before, between, after = (F.col(f"shift.{field}") for field in fields)
+    length = F.length("normal") - before - between - after
+    (start, size), (other_start, other_size) = _segment(length, first), _segment(length, second)
+    key = F.xxhash64(length, first, second, F.substring("normal", start + before, size),
+                     F.substring("normal", other_start + before + between, other_size))
+    return names.withColumn("shift", F.explode(cases)).select("shop", key.alias("key"), F.col("normal").alias(name))
 
 
 def similar_pairs(normals: DataFrame) -> DataFrame:
     """Pairs (a < b) of a shop's normal forms within two edits, both of 8+ characters."""
-    names = normals.where(F.length("normal") >= MIN_CLUSTER_LENGTH).select("shop", "normal", F.length("normal").alias("len"))
-    index = names.select("shop", F.col("normal").alias("a"), _pair_keys(F.col("len"), F.lit(0), F.lit(0)))
-
-    reach = range(-MAX_EDITS, MAX_EDITS + 1)
-    moves = [F.struct(*(F.lit(n).alias(name) for n, name in zip(move, ("before", "between", "after"))))
-             for move in product(reach, repeat=3) if sum(map(abs, move)) <= MAX_EDITS]
-    moved = names.withColumn("move", F.explode(F.array(*moves)))
-    other_length = (F.col("len") - F.col("move.before") - F.col("move.between") - F.col("move.after")).cast("int")
-    probes = moved.select("shop", F.col("normal").alias("b"), _pair_keys(other_length, F.col("move.before"), F.col("move.between")))
-
+    names = normals.where(F.length("normal") >= MIN_CLUSTER_LENGTH).select("shop", "normal")
+    shifts = _shifts()
+    index = _with_keys(names, [shift for shift in shifts if not any(shift[2:])], "other")
+    # Names lie compressed on disk and give many keys each: far more than their file's size tells, so neither side is broadcast.
+    found = index.hint("merge").join(_with_keys(names, shifts, "name"), ["shop", "key"])
     # Keys are hashes; the distance decides, so a collision adds no pair.
-    return (index.join(probes, ["shop", "key"]).where("a < b").select("shop", "a", "b").distinct()
-            .where(F.levenshtein("a", "b", MAX_EDITS).between(0, MAX_EDITS)))
+    return (found.where((F.length("other") < F.length("name")) | (F.col("other") < F.col("name")))
+            .where(F.levenshtein("other", "name", MAX_EDITS).between(0, MAX_EDITS))
+            .select("shop", F.least("other", "name").alias("a"), F.greatest("other", "name").alias("b")).distinct())
 
 
 def product_name_clusters(texts: DataFrame) -> DataFrame:

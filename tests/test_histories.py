@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -171,3 +173,25 @@ def test_long_chain_of_names_is_one_cluster(spark):
     got = {(r["shop"], r["normal"]): (r["cluster"], r["size"]) for r in names.product_name_clusters(texts).collect()}
     assert {got["s", n] for n in chain} == {(chain[0], 60)}
     assert got["other", chain[0]] == (chain[0], 1) and got["other", chain[2]] == (chain[2], 1)
+
+
+def test_names_are_compared_without_a_broadcast(spark):
+    """A small file of names gives far more keys than its size tells, so they must not pass through one process."""
+    path = new_folder(spark, "names")
+    spark.range(2000).selectExpr("'s' AS shop", "concat('adaptador slim ', id) AS normal").write.parquet(path)
+    pairs = names.similar_pairs(spark.read.parquet(path))
+    with redirect_stdout(io.StringIO()) as plan:
+        pairs.explain()
+    assert "Broadcast" not in plan.getvalue() and "SortMergeJoin" in plan.getvalue()
+
+
+def test_names_two_edits_apart_meet_wherever_the_edits_are(spark):
+    name, found = "abcdefghijk", set()
+    for first in range(len(name) + 1):
+        for second in range(first, len(name) + 1):
+            middle, end = name[first:second], name[second:]
+            found |= {name[:first] + a + middle[cut:] + b + end[other:] for a in ("", "1") for cut in (0, 1) for b in ("", "2") for other in (0, 1)}
+    found.discard(name)
+    rows = spark.createDataFrame([("s", n) for n in [name, *found]], "shop string, normal string")
+    pairs = {(r["a"], r["b"]) for r in names.similar_pairs(rows).collect()}
+    assert len(found) > 300 and all((min(n, name), max(n, name)) in pairs for n in found)
