@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
-from collections import Counter
+import time
+from collections import Counter, defaultdict
 from functools import reduce
 from itertools import combinations
 
@@ -128,6 +129,17 @@ def test_idle_alerts_are_raised_once_whatever_the_batches(spark, small_dir):
     assert len(rows) == len(set(rows)) and set(rows) == want
 
 
+def test_many_small_shops_are_followed_together(spark):
+    """Every shop's products are gone through in one sort, without a Python call for each shop."""
+    root, out, shops = new_folder(spark, "exports"), new_folder(spark, "alerts"), 20_000
+    raw = spark.range(shops).selectExpr("concat('x', id) AS source", "0L AS row_id", "concat('s', id) AS shop", "TIMESTAMP_NTZ '2025-06-01 00:00:00' AS exported_at",
+                                        "'2025-01-01' AS sold_on", "'cable' AS product")
+    spark.createDataFrame([], SALE_ROWS_SCHEMA).unionByName(raw, allowMissingColumns=True).coalesce(1).write.parquet(f"{root}/sale_rows.parquet")
+    start = time.monotonic()
+    assert idle_alerts(spark, root, out).where("idle_days = 151").count() == shops
+    assert time.monotonic() - start < 60
+
+
 def test_a_product_can_become_idle_again(spark):
     exported = [DAY + dt.timedelta(days=days) for days in (0, 100, 130, 200)]
     sold = {exported[0]: [("a", DAY)], exported[1]: [("b", DAY)], exported[2]: [("a", DAY + dt.timedelta(days=120))], exported[3]: []}
