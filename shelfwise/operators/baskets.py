@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.names import by_normal_name
@@ -17,6 +17,7 @@ from shelfwise.session import stored
 
 CUSTOMERS_AT_ONCE = 2048
 PRODUCTS_AT_ONCE = 2048
+VIA_AT_ONCE = 2048
 
 
 def bought_together(merged_with_customer: DataFrame, least: int = 2) -> DataFrame:
@@ -81,6 +82,13 @@ def _common_sets(rows: pd.DataFrame, least: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["products", "baskets", "shops", "mark"])
 
 
+def _shared(rows: DataFrame, by: str, of: str, weight: Column) -> DataFrame:
+    """``shop, of, other, weight``: for two values of ``of``, the sum of ``weight`` over the values of ``by`` that both occur with."""
+    others = rows.select("shop", by, F.col(of).alias("other"), F.col("weight").alias("other_weight"))
+    # The rows lie compressed on disk, so their size there doesn't tell whether they fit in a broadcast.
+    return rows.hint("merge").join(others, ["shop", by]).groupBy("shop", of, "other").agg(F.sum(weight).alias("weight"))
+
+
 def customer_suggestions(merged_with_customer: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products of the shop that suit each customer best among those the customer hasn't bought.
 
@@ -89,49 +97,73 @@ def customer_suggestions(merged_with_customer: DataFrame, k: int = 10) -> DataFr
     sum of its likeness to all that the customer bought, to six places; ties go to the first
     name. Products without a common customer score nothing and are left out.
 
-    The scores are a matrix product, customers by products times products by
-    products. It is worked out in tiles of bounded size, each of which returns
-    its best products, so no row is made for every customer and product.
+    The scores are a product of three matrices: customers by products, products
+    by customers, customers by products. Either two can be multiplied first,
+    which gives a row for each two products that share a customer, or for each
+    two customers that share a product. Each shop takes the way with fewer
+    rows: few customers who buy much, or many who buy little. The last product
+    is worked out in tiles of bounded size, each of which returns its best
+    products, so no row is made for every customer and product.
     """
     lines = by_customer(merged_with_customer.where("qty > 0 AND product IS NOT NULL"))
     bought = stored(by_normal_name(lines.select("shop", "customer", "product").distinct()).distinct(), "bought")
-    buyers = bought.groupBy("shop", "product").agg(F.count("*").alias("n"))
-    pairs = (bought.join(bought.withColumnRenamed("product", "other"), ["shop", "customer"]).where("product != other")
-             .groupBy("shop", "product", "other").agg(F.count("*").alias("both")))
-    others = buyers.select("shop", F.col("product").alias("other"), F.col("n").alias("other_n"))
-    alike = pairs.join(buyers, ["shop", "product"]).join(others, ["shop", "other"]).select(
-        "shop", "product", "other", (F.col("both") / F.sqrt(F.col("n") * F.col("other_n"))).alias("likeness"))
-
-    # One row for each shop: how many tiles its customers and products need.
-    tiles = bought.groupBy("shop").agg(F.ceil(F.count_distinct("customer") / CUSTOMERS_AT_ONCE).alias("rows"),
-                                       F.ceil(F.count_distinct("product") / PRODUCTS_AT_ONCE).alias("columns"))
+
+    def counted(name: str) -> DataFrame:
+        each = bought.groupBy("shop", name).agg(F.count("*").cast("double").alias("n"))
+        return each.groupBy("shop").agg(F.count("*").alias(f"{name}s"), F.sum(F.col("n") * F.col("n")).alias(f"{name}_pairs"))
+
+    # One row for each shop: how many tiles its customers and products need, and which way is shorter.
+    shops = counted("customer").join(counted("product"), "shop").select(
+        "shop", F.ceil(F.col("customers") / CUSTOMERS_AT_ONCE).alias("rows"), F.ceil(F.col("products") / PRODUCTS_AT_ONCE).alias("columns"),
+        (F.col("product_pairs") < F.col("customer_pairs")).alias("by_customers"))
+    buyers = bought.groupBy("shop", "product").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
+    weighted = stored(bought.join(buyers, ["shop", "product"]).join(shops.select("shop", "by_customers"), "shop"), "bought-weighted")
+    few, many = weighted.where("by_customers"), weighted.where("NOT by_customers")
+    of_customers = _shared(few, "product", "customer", F.col("weight"))
+    of_products = _shared(many, "customer", "product", F.col("weight") * F.col("other_weight"))
+    # What leads from a customer to a product: another customer, or a product.
+    left = of_customers.select("shop", "customer", F.col("other").alias("via"), "weight").unionByName(
+        many.select("shop", "customer", F.col("product").alias("via"), F.lit(1.0).alias("weight")))
+    right = few.select("shop", F.col("customer").alias("via"), "product", "weight").unionByName(
+        of_products.select("shop", F.col("product").alias("via"), F.col("other").alias("product"), "weight"))
+
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
-    left = bought.join(tiles, "shop").select("shop", "customer", "product", F.pmod(F.xxhash64("customer"), "rows").alias("row"), every("columns").alias("column"))
+    left = left.join(shops, "shop").select("shop", "customer", "via", "weight", "by_customers", F.pmod(F.xxhash64("customer"), "rows").alias("row"),
+                                           every("columns").alias("column"))
     # The aliases keep the columns of the two sides apart.
-    right = alike.join(tiles, "shop").select(F.col("shop").alias("shop"), F.col("product").alias("product"), "other", "likeness", every("rows").alias("row"),
-                                             F.pmod(F.xxhash64("other"), "columns").alias("column"))
+    right = right.join(shops, "shop").select(F.col("shop").alias("shop"), F.col("via").alias("via"), F.col("product").alias("product"),
+                                             F.col("weight").alias("weight"), every("rows").alias("row"), F.pmod(F.xxhash64("product"), "columns").alias("column"))
     tile = ["shop", "row", "column"]
     best = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInPandas(
         lambda a, b: _scores(a, b, k), "shop string, customer string, product string, score double")
     return top_k(best, ["shop", "customer"], [F.desc("score"), F.asc("product")], k).select("shop", "customer", "rank", "product", "score")
 
 
-def _scores(bought: pd.DataFrame, alike: pd.DataFrame, k: int) -> pd.DataFrame:
+def _scores(left: pd.DataFrame, right: pd.DataFrame, k: int) -> pd.DataFrame:
     """The best products of one tile for each of its customers."""
     columns = ["shop", "customer", "product", "score"]
-    if bought.empty or alike.empty:
+    if left.empty or right.empty:
         return pd.DataFrame([], columns=columns)
     # By code point, as the order of ties.
-    others = sorted(set(alike["other"]))
-    place, row = {name: at for at, name in enumerate(others)}, {}
-    for name in sorted(set(alike["product"])):
-        row[name] = len(row)
-    likeness = np.zeros((len(row), len(others)))
-    likeness[alike["product"].map(row), alike["other"].map(place)] = alike["likeness"]
-    found = []
-    for customer, products in bought.groupby("customer")["product"]:
-        score = np.round(likeness[sorted(row[p] for p in products if p in row)].sum(axis=0), 6)
-        score[[place[p] for p in products if p in place]] = 0
-        found += [(customer, others[at], score[at]) for at in np.argsort(-score, kind="stable")[:k] if score[at] > 0]
-    out = pd.DataFrame(found, columns=columns[1:])
-    return out.assign(shop=bought["shop"].iloc[0])[columns]
+    customers, products, via = (pd.Index(sorted(set(names))) for names in (left["customer"], right["product"], right["via"]))
+    row, column = customers.get_indexer(left["customer"]), products.get_indexer(right["product"])
+    row_via, column_via = via.get_indexer(left["via"]), via.get_indexer(right["via"])
+    score = np.zeros((len(customers), len(products)))
+    for start in range(0, len(via), VIA_AT_ONCE):
+        size = min(VIA_AT_ONCE, len(via) - start)
+        a, b = np.zeros((len(customers), size)), np.zeros((size, len(products)))
+        here, there = (row_via >= start) & (row_via < start + size), (column_via >= start) & (column_via < start + size)
+        a[row[here], row_via[here] - start] = left["weight"][here]
+        b[column_via[there] - start, column[there]] = right["weight"][there]
+        score += a @ b
+    score = np.round(score, 6)
+    # What the customer has bought already.
+    if left["by_customers"].iloc[0]:
+        owner, owned = customers.get_indexer(right["via"]), column
+    else:
+        owner, owned = row, products.get_indexer(left["via"])
+    real = (owner >= 0) & (owned >= 0)
+    score[owner[real], owned[real]] = 0
+    best = np.argsort(-score, axis=1, kind="stable")[:, :k]
+    found = [(customers[i], products[at], score[i, at]) for i, places in enumerate(best) for at in places if score[i, at] > 0]
+    return pd.DataFrame(found, columns=columns[1:]).assign(shop=left["shop"].iloc[0])[columns]

@@ -200,3 +200,39 @@ def test_printed_lines_show_the_reports(spark, small_dir, odd_dir):
         got = {(r["source"], r["section"], r["position"], tuple(r["cells"])) for r in insights.printed_dashboard(spark, root).collect()}
         assert {r for r in got if r[1] != "figures"} == want
         assert {r[0] for r in got if r[1] == "figures" and all(text is None or isinstance(text, str) for text in r[3])} >= {r[0] for r in want}
+
+
+def test_suggestions_are_the_same_whichever_way_is_shorter(spark, monkeypatch):
+    """Shop ``few`` has few customers who buy much, shop ``many`` the reverse; small tiles split both."""
+    for name in ("CUSTOMERS_AT_ONCE", "PRODUCTS_AT_ONCE"):
+        monkeypatch.setattr(baskets, name, 7)
+    pick = random.Random(5)
+    bought = {(shop, f"n{c:02}", f"n{p:02}") for shop, customers, products in (("few", 4, 40), ("many", 40, 4))
+              for c in range(customers) for p in range(products) if pick.random() < 0.6}
+    merged = spark.createDataFrame([(*row, 1) for row in bought], "shop string, customer string, product string, qty long")
+    holders, owned = defaultdict(set), defaultdict(set)
+    for shop, customer, product in bought:
+        holders[shop, product].add(customer)
+        owned[shop, customer].add(product)
+    want = set()
+    for (shop, customer), own in owned.items():
+        scores = {p: round(sum(len(holders[shop, p] & holders[shop, q]) / (len(holders[shop, p]) * len(holders[shop, q])) ** 0.5 for q in own), 6)
+                  for s, p in holders if s == shop and p not in own}
+        best = sorted((-score, p) for p, score in scores.items() if score > 0)[:10]
+        want |= {(shop, customer, rank, p, -score) for rank, (score, p) in enumerate(best, 1)}
+    assert {tuple(r) for r in baskets.customer_suggestions(merged).collect()} == want
+
+
+def test_suggestions_of_customers_who_buy_much_make_few_rows(spark, monkeypatch):
+    """Two customers share 1,000 products: they make four pairs of customers, but a million of products."""
+    sizes, shared = [], baskets._shared
+
+    def counted(*args):
+        rows = shared(*args)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(baskets, "_shared", counted)
+    bought = spark.range(2001).selectExpr("'s' AS shop", "concat('c', id % 2) AS customer", "concat('p', id DIV 2) AS product", "1L AS qty")
+    assert [tuple(r)[:4] for r in baskets.customer_suggestions(bought).collect()] == [("s", "c1", 1, "p1000")]
+    assert sum(sizes) == 4
