@@ -47,8 +47,12 @@ def latest_lines(lines: DataFrame, *tables: DataFrame) -> DataFrame:
 
 
 def newest_sale_rows(raw_sales: DataFrame) -> DataFrame:
-    """One raw row per (shop, row_id): the one from the newest export holding it."""
-    return top_k(raw_sales, ["shop", "row_id"], [F.desc("exported_at"), F.desc("source")], 1).drop("rank")
+    """One raw row per (shop, row_id): the one from the newest export holding it.
+
+    Rows are dealt out before they are sorted. A file's part holds far more rows than
+    a task can sort in memory, and few of them share a key that could be reduced there.
+    """
+    return top_k(raw_sales.repartition("shop", "row_id"), ["shop", "row_id"], [F.desc("exported_at"), F.desc("source")], 1).drop("rank")
 
 
 def newest_stock_rows(raw_stock: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from shelfwise.operators import names
-from shelfwise.operators.cleaning import clean_sales
+from shelfwise.functions.parsing import money
+from shelfwise.operators import exports, names
+from shelfwise.operators.cleaning import clean_sales, sales_column_presence, typed_sales
 from shelfwise.operators.history import SalesHistory, StockHistory
 from shelfwise.plans import ingest, loads, reports
 from shelfwise.session import new_folder, stored
@@ -195,3 +197,15 @@ def test_names_two_edits_apart_meet_wherever_the_edits_are(spark):
     rows = spark.createDataFrame([("s", n) for n in [name, *found]], "shop string, normal string")
     pairs = {(r["a"], r["b"]) for r in names.similar_pairs(rows).collect()}
     assert len(found) > 300 and all((min(n, name), max(n, name)) in pairs for n in found)
+
+
+def plan_of(df) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    return plan.getvalue()
+
+
+def test_merged_sales_are_dealt_out_before_they_are_sorted(spark, small_dir):
+    """A file's part can hold more rows than a task sorts in memory."""
+    plan = plan_of(exports.newest_sale_rows(read_sale_rows(spark, small_dir)))
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange hashpartitioning"):]
