@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import exports
-from shelfwise.operators.cleaning import clean_stock, sales_column_presence, typed_sales
+from shelfwise.operators.cleaning import SALES_INPUT, clean_stock, sales_column_presence, typed_sales
 from shelfwise.sources.merged import MergedTable
 from shelfwise.sources.tables import SALE_ROWS_SCHEMA, SHEET_CELLS_SCHEMA, STOCK_ROWS_SCHEMA
 
+# Only the columns that typed lines are read from; the free texts are most of a sheet.
+_LINES_SCHEMA = ", ".join(field for field in SALE_ROWS_SCHEMA.split(", ") if field.split()[0] in SALES_INPUT)
+
 
 def _presence(flags: DataFrame) -> DataFrame:
     return flags.groupBy("source").agg(F.bool_or("_has_total").alias("_has_total"), F.bool_or("_has_profit").alias("_has_profit"))
@@ -41,7 +44,7 @@ class SalesHistory:
 
     @property
     def lines(self) -> MergedTable:
-        return MergedTable(f"{self.path}/lines", SALE_ROWS_SCHEMA, exports.newest_sale_rows)
+        return MergedTable(f"{self.path}/lines", _LINES_SCHEMA, exports.newest_sale_rows)
 
     @property
     def columns(self) -> MergedTable:

@@ -209,3 +209,9 @@ def test_merged_sales_are_dealt_out_before_they_are_sorted(spark, small_dir):
     """A file's part can hold more rows than a task sorts in memory."""
     plan = plan_of(exports.newest_sale_rows(read_sale_rows(spark, small_dir)))
     assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_merged_sales_keep_no_free_texts(spark, small_dir):
+    history = SalesHistory(new_folder(spark, "lean"))
+    history.add(read_sale_rows(spark, small_dir))
+    assert not {"note", "customer", "status", "makeup", "profit_pct"} & set(history.lines.read(spark).columns)
