@@ -34,7 +34,11 @@ def z(c) -> F.Column:
     return F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(0))
 
 
-def one_copy(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+# Deals the lines of one workbook out to many tasks.
+BY_LINE = ("source", "row_id")
+
+
+def one_copy(raw: DataFrame, columns: list[str] | None = None, deal_by: tuple[str, ...] = ("source",)) -> DataFrame:
     """Keep one row per ``(source, row_id)``, with only ``columns`` (default: all).
 
     Repeated loads of a file leave identical copies, so ``distinct`` over the
@@ -42,8 +46,10 @@ def one_copy(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     columns a job does not use are never hashed. Rows are dealt by ``source``
     first, as reports group, join and order them by it next; so this is the
     only shuffle of the lines. A source is one workbook, whose size is bounded.
+    Jobs that sum lines up or store them first can ``deal_by`` ``source, row_id``
+    instead, so that no task holds a whole workbook.
     """
-    return (raw.select(*columns) if columns else raw).repartition("source").distinct()
+    return (raw.select(*columns) if columns else raw).repartition(*deal_by).distinct()
 
 
 def sales_column_presence(raw_sales: DataFrame) -> DataFrame:
@@ -59,39 +65,33 @@ def sales_column_presence(raw_sales: DataFrame) -> DataFrame:
     )
 
 
-def clean_sales(raw_sales: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def clean_sales(raw_sales: DataFrame, keep: list[str] | None = None, deal_by: tuple[str, ...] = ("source",)) -> DataFrame:
     """Typed sales lines, one per sheet row.
 
     ``ts`` is read by :func:`sheet_timestamp`, ``qty`` by :func:`quantity`
     with 0 for nothing readable, money columns by :func:`money`. When a
     source leaves every total (profit) blank, total is price x quantity
-    (profit is price - cost). ``keep`` lists raw columns to carry along.
+    (profit is price - cost). ``keep`` lists raw columns to carry along;
+    ``deal_by`` is that of :func:`one_copy`.
     """
-    rows = one_copy(raw_sales, SALES_INPUT + (keep or []))
+    rows = one_copy(raw_sales, SALES_INPUT + (keep or []), deal_by)
     return typed_sales(rows, sales_column_presence(raw_sales), keep)
 
 
 def typed_sales(raw_lines: DataFrame, presence: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """:func:`clean_sales` for lines without copies, by the column presence of their sources."""
     keep = keep or []
-    rows = raw_lines.join(presence, "source", "left")
-    qty = F.coalesce(quantity("qty"), F.lit(0))
-    price = money("unit_price")
-    cost = money("unit_cost")
-    typed = rows.select(
-        "source", "row_id", "shop", "exported_at",
-        sheet_timestamp("sold_on").alias("ts"),
-        "product",
-        qty.alias("qty"),
-        price.alias("unit_price"),
-        F.when(F.col("_has_total"), money("line_total"))
-        .otherwise((z(price) * qty).try_cast(MONEY)).alias("line_total"),
-        cost.alias("unit_cost"),
-        F.when(F.col("_has_profit"), money("unit_profit"))
-        .otherwise((z(price) - z(cost)).try_cast(MONEY)).alias("unit_profit"),
-        *keep,
-    )
-    return typed.withColumn("month_key", month_key("ts")).select(*SALES_COLUMNS, *keep)
+    # Each text is read once, before the figures that several of them make up.
+    read = raw_lines.join(presence, "source", "left").select(
+        "source", "row_id", "shop", "exported_at", "product", "_has_total", "_has_profit",
+        sheet_timestamp("sold_on").alias("ts"), F.coalesce(quantity("qty"), F.lit(0)).alias("qty"),
+        *(money(c).alias(c) for c in ("unit_price", "line_total", "unit_cost", "unit_profit")), *keep)
+    total = (z("unit_price") * F.col("qty")).try_cast(MONEY)
+    profit = (z("unit_price") - z("unit_cost")).try_cast(MONEY)
+    return read.select(
+        "source", "row_id", "shop", "exported_at", "ts", month_key("ts").alias("month_key"), "product", "qty", "unit_price",
+        F.when(F.col("_has_total"), F.col("line_total")).otherwise(total).alias("line_total"), "unit_cost",
+        F.when(F.col("_has_profit"), F.col("unit_profit")).otherwise(profit).alias("unit_profit"), *keep)
 
 
 def clean_purchases(raw_purchases: DataFrame) -> DataFrame:

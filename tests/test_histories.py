@@ -215,3 +215,9 @@ def test_merged_sales_keep_no_free_texts(spark, small_dir):
     history = SalesHistory(new_folder(spark, "lean"))
     history.add(read_sale_rows(spark, small_dir))
     assert not {"note", "customer", "status", "makeup", "profit_pct"} & set(history.lines.read(spark).columns)
+
+
+def test_each_sales_text_is_parsed_once(spark, small_dir):
+    rows = read_sale_rows(spark, small_dir)
+    plan = plan_of(typed_sales(rows, sales_column_presence(rows)))
+    assert plan.count("regexp_replace(unit_price") == plan_of(rows.select(money("unit_price"))).count("regexp_replace(unit_price")
