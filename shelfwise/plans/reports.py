@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as cat
 from shelfwise.operators import assortment, costing, dashboard, exports, kpis, rankings, sales
-from shelfwise.operators.cleaning import (SALES_TEXT_COLUMNS, clean_purchases, clean_sales,
+from shelfwise.operators.cleaning import (BY_LINE, SALES_TEXT_COLUMNS, clean_purchases, clean_sales,
                                           clean_stock)
 from shelfwise.operators.history import SalesHistory, StockHistory
 from shelfwise.plans.common import load_store, written
@@ -130,7 +130,7 @@ def top_products_by_profit(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_top_products(spark: SparkSession, root: str) -> DataFrame:
     """Three highest-revenue products of every month of every export."""
-    return rankings.monthly_top_products(_sales(spark, root))
+    return rankings.monthly_top_products(clean_sales(read_sale_rows(spark, root), deal_by=BY_LINE))
 
 
 def fifo_profit(spark: SparkSession, root: str) -> DataFrame:

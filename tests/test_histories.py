@@ -221,3 +221,8 @@ def test_each_sales_text_is_parsed_once(spark, small_dir):
     rows = read_sale_rows(spark, small_dir)
     plan = plan_of(typed_sales(rows, sales_column_presence(rows)))
     assert plan.count("regexp_replace(unit_price") == plan_of(rows.select(money("unit_price"))).count("regexp_replace(unit_price")
+
+
+def test_monthly_top_products_deal_a_workbook_out_to_many_tasks(spark, small_dir):
+    plan = plan_of(reports.monthly_top_products(spark, small_dir))
+    assert re.search(r"hashpartitioning\(source#\d+, row_id#\d+L?, \d+\), REPARTITION", plan)
