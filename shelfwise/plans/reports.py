@@ -313,7 +313,8 @@ def top_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def month_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """The sales page of every export for each month that has sales."""
-    return dashboard.month_dashboard(_sales(spark, root))
+    # Five sections read the lines, whose texts are parsed once.
+    return dashboard.month_dashboard(stored(clean_sales(read_sale_rows(spark, root), deal_by=BY_LINE), "typed-sales"))
 
 
 def customer_retention(spark: SparkSession, root: str) -> DataFrame:

@@ -223,6 +223,11 @@ def test_each_sales_text_is_parsed_once(spark, small_dir):
     assert plan.count("regexp_replace(unit_price") == plan_of(rows.select(money("unit_price"))).count("regexp_replace(unit_price")
 
 
+def test_month_dashboard_parses_the_sheets_once(spark, small_dir):
+    """Its five sections read typed lines that are written first."""
+    assert "regexp_replace" not in plan_of(reports.month_dashboard(spark, small_dir))
+
+
 def test_monthly_top_products_deal_a_workbook_out_to_many_tasks(spark, small_dir):
     plan = plan_of(reports.monthly_top_products(spark, small_dir))
     assert re.search(r"hashpartitioning\(source#\d+, row_id#\d+L?, \d+\), REPARTITION", plan)
