@@ -220,7 +220,7 @@ def test_merged_sales_keep_no_free_texts(spark, small_dir):
 def test_each_sales_text_is_parsed_once(spark, small_dir):
     rows = read_sale_rows(spark, small_dir)
     plan = plan_of(typed_sales(rows, sales_column_presence(rows)))
-    assert plan.count("regexp_replace(unit_price") == plan_of(rows.select(money("unit_price"))).count("regexp_replace(unit_price")
+    assert plan.count("regexp_replace(unit_price") == plan_of(rows.select(money("unit_price").alias("price"))).count("regexp_replace(unit_price")
 
 
 def test_month_dashboard_parses_the_sheets_once(spark, small_dir):
