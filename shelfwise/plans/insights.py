@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import approx, baskets, demand_shifts as shifts, exports, printing, product_search as search, restocking, stale_risk, stockouts
-from shelfwise.operators.cleaning import SALES_TEXT_COLUMNS, Store, clean_purchases, clean_sales, clean_stock
+from shelfwise.operators.cleaning import BY_LINE, SALES_TEXT_COLUMNS, Store, clean_purchases, clean_sales, clean_stock
 from shelfwise.plans.common import load_store, written
 from shelfwise.session import stored
 from shelfwise.sources.tables import read_purchase_rows, read_sale_rows, read_stock_rows
@@ -81,6 +81,8 @@ def stock_age(spark: SparkSession, root: str) -> DataFrame:
 
 def printed_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Every report of each export as written lines of Brazilian display text."""
-    store = Store(stock=clean_stock(read_stock_rows(spark, root)), sales=clean_sales(read_sale_rows(spark, root), SALES_TEXT_COLUMNS),
-                  purchases=clean_purchases(read_purchase_rows(spark, root)))
+    # Several sections read each table, whose texts are parsed once.
+    store = Store(stock=stored(clean_stock(read_stock_rows(spark, root)), "typed-stock"),
+                  sales=stored(clean_sales(read_sale_rows(spark, root), SALES_TEXT_COLUMNS, BY_LINE), "typed-sales"),
+                  purchases=stored(clean_purchases(read_purchase_rows(spark, root)), "typed-purchases"))
     return written(printing.printed_dashboard(store), root, "printed_dashboard")

@@ -13,7 +13,7 @@ from shelfwise.functions.parsing import money
 from shelfwise.operators import exports, names
 from shelfwise.operators.cleaning import clean_sales, sales_column_presence, typed_sales
 from shelfwise.operators.history import SalesHistory, StockHistory
-from shelfwise.plans import ingest, loads, reports
+from shelfwise.plans import ingest, insights, loads, reports
 from shelfwise.session import new_folder, stored
 from shelfwise.sources.tables import read_purchase_rows, read_sale_rows, read_sheet_cells, read_stock_rows
 from shelfwise.streaming import jobs
@@ -231,3 +231,10 @@ def test_month_dashboard_parses_the_sheets_once(spark, small_dir):
 def test_monthly_top_products_deal_a_workbook_out_to_many_tasks(spark, small_dir):
     plan = plan_of(reports.monthly_top_products(spark, small_dir))
     assert re.search(r"hashpartitioning\(source#\d+, row_id#\d+L?, \d+\), REPARTITION", plan)
+
+
+def test_printed_dashboard_parses_the_sheets_once(spark, small_dir, monkeypatch):
+    stores, printed = [], insights.printing.printed_dashboard
+    monkeypatch.setattr(insights.printing, "printed_dashboard", lambda store: stores.append(store) or printed(store))
+    insights.printed_dashboard(spark, small_dir)
+    assert not any("regexp_replace" in plan_of(table) for table in (stores[0].stock, stores[0].sales, stores[0].purchases))
