@@ -105,7 +105,9 @@ class StockHistory:
 def _newest_upload(cells: DataFrame) -> DataFrame:
     """The rows of each source's newest upload, without copies; a source is one workbook."""
     newest = F.max("modified_at").over(Window.partitionBy("source"))
-    return (cells.withColumn("_newest", newest).where("modified_at = _newest").drop("_newest")
+    # One order serves both steps, so the cells are sorted once.
+    ordered = cells.repartition("source").sortWithinPartitions("source", "sheet", "row_id")
+    return (ordered.withColumn("_newest", newest).where("modified_at = _newest").drop("_newest")
             .dropDuplicates(["source", "sheet", "row_id"]))
 
 

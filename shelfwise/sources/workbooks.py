@@ -76,17 +76,17 @@ def sheet_headers(cells: DataFrame) -> DataFrame:
     space-joined text contains a keyword of its sheet (substrings count).
     """
     known = cells.where(F.col("sheet").isin(list(HEADER_KEYWORDS)))
-    candidates = known.where((F.col("row_id") < HEADER_SEARCH_ROWS)
-                             & _matches_keyword(F.col("sheet"), _line(F.col("cells"))))
-    found = candidates.groupBy(*SHEET_KEY).agg(F.min(F.struct("row_id", "cells")).alias("_h"))
-    found = found.select(*SHEET_KEY, F.col("_h.row_id").alias("header_row"),
-                         F.transform("_h.cells", lambda c: F.trim(c)).alias("header"))
-    counted = (known.join(found, SHEET_KEY, "left")
-               .groupBy(*SHEET_KEY)
-               .agg(F.first("header_row", ignorenulls=True).alias("header_row"),
-                    F.first("header", ignorenulls=True).alias("header"),
-                    F.count(F.when(F.col("row_id") > F.col("header_row"), 1)).alias("data_rows")))
-    return counted.select(*SHEET_KEY, "header_row", "header", "data_rows")
+    searched = F.col("row_id") < HEADER_SEARCH_ROWS
+    is_header = _matches_keyword(F.col("sheet"), _line(F.col("cells")))
+    # Only the searched rows are looked at one by one; the others, nearly all, are just counted.
+    top = known.where(searched).groupBy(*SHEET_KEY).agg(
+        F.min(F.when(is_header, F.struct("row_id", "cells"))).alias("_h"), F.collect_list("row_id").alias("_top"))
+    below = known.groupBy(*SHEET_KEY).agg(F.count(F.when(~searched, 1)).alias("_below"))
+    header_row = F.col("_h.row_id")
+    data_rows = F.col("_below") + F.size(F.filter("_top", lambda row: row > header_row))
+    return below.join(top, SHEET_KEY, "left").select(
+        *SHEET_KEY, header_row.alias("header_row"), F.transform("_h.cells", lambda c: F.trim(c)).alias("header"),
+        F.when(header_row.isNotNull(), data_rows).otherwise(0).cast("bigint").alias("data_rows"))
 
 
 def _blank_name(name: Column) -> Column:
@@ -100,10 +100,13 @@ def dropped_columns(cells: DataFrame, headers: DataFrame) -> DataFrame:
     no name and are dropped as blank.
     """
     with_header = headers.where(F.col("header_row").isNotNull())
-    data = cells.join(with_header.select(*SHEET_KEY, "header_row"), SHEET_KEY).where(
-        F.col("row_id") > F.col("header_row"))
-    filled = (data.select(*SHEET_KEY, F.posexplode("cells").alias("position", "value"))
-              .where(F.col("value").isNotNull())
+    # Rows of a sheet are mostly filled alike. The last row of each kind tells if the kind occurs below the header.
+    kinds = (cells.groupBy(*SHEET_KEY, F.transform("cells", lambda c: c.isNotNull()).alias("_kind"))
+             .agg(F.max("row_id").alias("_last")))
+    data = kinds.join(with_header.select(*SHEET_KEY, "header_row"), SHEET_KEY).where(
+        F.col("_last") > F.col("header_row"))
+    filled = (data.select(*SHEET_KEY, F.posexplode("_kind").alias("position", "value"))
+              .where("value")
               .select(*SHEET_KEY, "position").distinct()
               .withColumn("_filled", F.lit(True)))
     named = with_header.select(*SHEET_KEY, F.posexplode("header").alias("position", "name"))
@@ -154,9 +157,9 @@ def latest_versions(cells: DataFrame) -> DataFrame:
 
 
 def _sheet_rows(cells: DataFrame, sheet: str, layouts: DataFrame) -> DataFrame:
-    latest = latest_versions(cells)
-    rows = cells.where(F.col("sheet") == sheet).join(latest, ["source", "modified_at"], "left_semi")
-    return rows.join(layouts, SHEET_KEY).where(F.col("row_id") > F.col("header_row"))
+    # Layouts are few, so they are reduced to the latest uploads; the rows meet them in the only join.
+    latest = layouts.join(latest_versions(cells), ["source", "modified_at"], "left_semi")
+    return cells.where(F.col("sheet") == sheet).join(latest, SHEET_KEY).where(F.col("row_id") > F.col("header_row"))
 
 
 def sales_table(cells: DataFrame, headers: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from shelfwise.operators.cleaning import Store, clean_purchases, clean_sales, cl
 from shelfwise.operators.history import SalesHistory, StockHistory, uploaded_cells
 from shelfwise.operators.measures import zsum
 from shelfwise.operators.ordering import previous_in_order
+from shelfwise.session import stored
 from shelfwise.sources import workbooks as wb
 from shelfwise.streaming.logs import FILES_PER_BATCH, land, read_log, run_available, stream_table
 from shelfwise.streaming.per_export import kept_results
@@ -152,8 +153,9 @@ def incremental_workbooks(spark: SparkSession, root: str, out: str, files_per_ba
     run_available(stream_table(spark, root, "sheet_cells", files_per_batch), f"{out}/checkpoints/merged_cells",
                   lambda rows, _: kept.merge(rows))
     cells = kept.read(spark)
-    headers = wb.sheet_headers(cells)
-    dropped = wb.dropped_columns(cells, headers)
+    # Few rows for each sheet, which all three tables are read by.
+    headers = stored(wb.sheet_headers(cells), "headers")
+    dropped = stored(wb.dropped_columns(cells, headers), "dropped-columns")
     return {
         "sales": wb.sales_table(cells, headers, dropped),
         "stock": wb.stock_table(cells, headers, dropped),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.parsing import money
 from shelfwise.operators import exports, names
 from shelfwise.operators.cleaning import clean_sales, sales_column_presence, typed_sales
-from shelfwise.operators.history import SalesHistory, StockHistory
+from shelfwise.operators.history import SalesHistory, StockHistory, uploaded_cells
 from shelfwise.plans import ingest, insights, loads, reports
 from shelfwise.session import new_folder, stored
 from shelfwise.sources.tables import read_purchase_rows, read_sale_rows, read_sheet_cells, read_stock_rows
@@ -238,3 +238,13 @@ def test_printed_dashboard_parses_the_sheets_once(spark, small_dir, monkeypatch)
     monkeypatch.setattr(insights.printing, "printed_dashboard", lambda store: stores.append(store) or printed(store))
     insights.printed_dashboard(spark, small_dir)
     assert not any("regexp_replace" in plan_of(table) for table in (stores[0].stock, stores[0].sales, stores[0].purchases))
+
+
+def test_uploaded_cells_are_sorted_once(spark, small_dir):
+    plan = plan_of(uploaded_cells("unused").newest(read_sheet_cells(spark, small_dir)))
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
+def test_headers_of_uploads_are_searched_once_for_all_tables(spark, small_dir):
+    tables = jobs.incremental_workbooks(spark, small_dir, new_folder(spark, "uploads"))
+    assert len(tables) == 3 and not any("array_join" in plan_of(table) for table in tables.values())
