@@ -25,6 +25,10 @@ STOCK_COLUMNS = ["source", "row_id", "shop", "exported_at", "product", "on_hand"
 SALES_INPUT = ["source", "row_id", "shop", "exported_at", "sold_on", "product", "qty", "unit_price",
                "line_total", "unit_cost", "unit_profit"]
 
+# Raw purchase and stock columns that the typed rows are read from.
+PURCHASE_INPUT = ["source", "row_id", "shop", "exported_at", "bought_on", "product", "quantity", "unit_cost"]
+STOCK_INPUT = ["source", "row_id", "shop", "exported_at", "product", "on_hand", "avg_unit_cost", "suggested_price"]
+
 # Free-text sales columns that feed no measure but are shown in the ledger.
 SALES_TEXT_COLUMNS = ["makeup", "profit_pct", "status", "customer", "note"]
 
@@ -101,9 +105,7 @@ def clean_purchases(raw_purchases: DataFrame) -> DataFrame:
     """
     qty = F.coalesce(quantity("quantity"), F.lit(0))
     cost = F.coalesce(money("unit_cost"), F.lit(0).cast(MONEY))
-    needed = ["source", "row_id", "shop", "exported_at", "bought_on", "product", "quantity",
-              "unit_cost"]
-    typed = one_copy(raw_purchases, needed).select(
+    typed = one_copy(raw_purchases, PURCHASE_INPUT).select(
         "source", "row_id", "shop", "exported_at",
         sheet_timestamp("bought_on").alias("ts"),
         "product",
@@ -122,9 +124,7 @@ def clean_stock(raw_stock: DataFrame) -> DataFrame:
     kept as the sheet has them.
     """
     zero = F.lit(0).cast(MONEY)
-    needed = ["source", "row_id", "shop", "exported_at", "product", "on_hand", "avg_unit_cost",
-              "suggested_price"]
-    return one_copy(raw_stock, needed).select(
+    return one_copy(raw_stock, STOCK_INPUT).select(
         "source", "row_id", "shop", "exported_at", "product",
         F.coalesce(quantity("on_hand"), F.lit(0)).alias("on_hand"),
         F.coalesce(money("avg_unit_cost"), zero).alias("avg_unit_cost"),

@@ -31,11 +31,11 @@ def _stack(parts: list[DataFrame], keys: list[str], figures: dict[str, str]) ->
     return stacked.groupBy(*keys).agg(*[zsum(n, t).alias(n) for n, t in figures.items()])
 
 
-def _stock_figures(stock: DataFrame, keys: list[str]) -> DataFrame:
+def _stock_figures(stock: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     return stock.groupBy(*keys).agg(
         zsum(F.col("avg_unit_cost") * F.col("on_hand")).alias("stock_at_cost"),
         zsum(F.col("suggested_price") * F.col("on_hand")).alias("stock_at_price"),
-        zsum("on_hand", "bigint").alias("stock_units"),
+        zsum("on_hand", "bigint").alias("stock_units"), *more,
     )
 
 
@@ -43,17 +43,22 @@ KPI_FIGURES = {"revenue": SUM, "profit": SUM, "margin": SUM, "purchases": SUM,
                "stock_at_cost": SUM, "stock_at_price": SUM, "stock_units": "bigint"}
 
 
+def sized_kpi_summary(store: Store) -> DataFrame:
+    """:func:`kpi_summary` with ``rows``, the number of sheet rows that the figures come from."""
+    rows = F.count(F.lit(1)).alias("rows")
+    sales = store.sales.groupBy("source").agg(*revenue_measures(), rows)
+    purchases = store.purchases.groupBy("source").agg(zsum("line_cost").alias("purchases"), rows)
+    stock = _stock_figures(store.stock, ["source"], rows)
+    return _stack([sales, purchases, stock], ["source"], KPI_FIGURES | {"rows": "bigint"})
+
+
 def kpi_summary(store: Store) -> DataFrame:
     """All-time figures of every export found in any of the three tables.
 
     Sales include undated lines and lines without a product; stock includes
     blank, duplicate and footer rows, and negative stock subtracts.
     """
-    sales = store.sales.groupBy("source").agg(*revenue_measures())
-    purchases = store.purchases.groupBy("source").agg(zsum("line_cost").alias("purchases"))
-    stock = _stock_figures(store.stock, ["source"])
-    return _stack([sales, purchases, stock], ["source"], KPI_FIGURES).select(
-        "source", *KPI_FIGURES)
+    return sized_kpi_summary(store).select("source", *KPI_FIGURES)
 
 
 def kpi_summary_formatted(kpis: DataFrame) -> DataFrame:

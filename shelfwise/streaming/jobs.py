@@ -17,17 +17,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import exports, kpis
-from shelfwise.operators.cleaning import Store, clean_purchases, clean_sales, clean_stock, z
+from shelfwise.operators.cleaning import PURCHASE_INPUT, SALES_INPUT, STOCK_INPUT, Store, clean_purchases, clean_sales, clean_stock, z
 from shelfwise.operators.history import SalesHistory, StockHistory, uploaded_cells
 from shelfwise.operators.measures import zsum
 from shelfwise.operators.ordering import previous_in_order
 from shelfwise.session import stored
 from shelfwise.sources import workbooks as wb
+from shelfwise.sources.merged import MergedTable
 from shelfwise.streaming.logs import FILES_PER_BATCH, land, read_log, run_available, stream_table
 from shelfwise.streaming.per_export import kept_results
 
 WATERMARK_DAYS = 60
 
+# Raw sales columns that the headline figures are made of, with the key of a line.
+_SALES_FIGURES = ["source", "row_id", "qty", "unit_price", "line_total", "unit_cost", "unit_profit"]
+
 
 def _landed(spark: SparkSession, root: str, out: str, name: str) -> DataFrame:
     log = os.path.join(out, "log", name)
@@ -84,20 +88,37 @@ def watermarks(exported: DataFrame, days: int = WATERMARK_DAYS) -> DataFrame:
 def source_kpis(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Headline figures of each export, kept in a result table.
 
-    The three sheet streams land first. An export's figures are worked out
-    once, and again only if more of its rows arrive later; a repeated
+    The three sheet streams land first, with the columns that figures are read
+    from. An export's figures are worked out when rows of it arrive, and
+    written once, and again only if some of the rows were new; a repeated
     delivery changes nothing.
     """
-    logs = {name: _landed(spark, root, out, name) for name in ("stock_rows", "sale_rows", "purchase_rows")}
-    keys = reduce(DataFrame.unionByName, [log.select("source", "row_id", F.lit(name).alias("sheet")) for name, log in logs.items()])
-    arrived = keys.distinct().groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
-
-    def figures(due: DataFrame) -> DataFrame:
-        stock, sold, bought = (log.join(due.select("source"), "source", "left_semi") for log in logs.values())
-        return kpis.kpi_summary(Store(stock=clean_stock(stock), sales=clean_sales(sold), purchases=clean_purchases(bought)))
+    # Most of a sales line is text that only tells lines apart, for which a hash will do.
+    others = F.xxhash64(*(c for c in SALES_INPUT if c not in _SALES_FIGURES)).alias("others")
+    logs = []
+    for name, columns in (("stock_rows", STOCK_INPUT), ("sale_rows", [*_SALES_FIGURES, others]), ("purchase_rows", PURCHASE_INPUT)):
+        log = os.path.join(out, "figure_log", name)
+        land(spark, root, name, log, os.path.join(out, "checkpoints", f"figures_{name}"), columns=columns)
+        logs.append(read_log(spark, name, log, "others bigint" if name == "sale_rows" else ""))
+    everything = reduce(DataFrame.unionByName, [log.select("source") for log in logs])
+    # Counts with repeats need no shuffle of the rows. They grow with every delivery.
+    delivered = everything.where("source IS NOT NULL").groupBy("source").agg(F.count(F.lit(1)).alias("delivered"))
+    looked_at = MergedTable(f"{out}/looked_at", "source string, delivered bigint",
+                            lambda rows: rows.groupBy("source").agg(F.max("delivered").alias("delivered")))
+    before = looked_at.read(spark)
+    grown = stored(delivered.join(before, ["source", "delivered"], "left_anti"), "grown")
 
     measures = ", ".join(f"{name} {kind}" for name, kind in kpis.KPI_FIGURES.items())
-    return kept_results(keys, arrived, F.col("rows"), f"{out}/source_kpis", f"source string, {measures}", figures)
+    figures = spark.createDataFrame([], f"source string, {measures}, rows bigint")
+    if not grown.isEmpty():
+        # At first every export is due, and picking them out would move all rows once more.
+        stock, sold, bought = logs if before.isEmpty() else (log.join(grown.select("source"), "source", "left_semi") for log in logs)
+        figures = stored(kpis.sized_kpi_summary(Store(stock=clean_stock(stock), sales=clean_sales(sold, keep=["others"]), purchases=clean_purchases(bought))), "figures")
+    result = kept_results(everything, figures, F.col("rows"), f"{out}/source_kpis", f"source string, {measures}",
+                          lambda due: due.drop("basis", "rows"))
+    if not grown.isEmpty():
+        looked_at.merge(grown)
+    return result
 
 
 def _sized_exports(log: DataFrame) -> DataFrame:

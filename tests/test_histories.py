@@ -240,6 +240,32 @@ def test_printed_dashboard_parses_the_sheets_once(spark, small_dir, monkeypatch)
     assert not any("regexp_replace" in plan_of(table) for table in (stores[0].stock, stores[0].sales, stores[0].purchases))
 
 
+def test_money_is_read_without_translating_single_characters(spark):
+    texts = {"R$ 1.299,90": "1299.90", "1.234.567": "1234567", "1,234,567": "1234567", "12,5": "12.5", "1,234.56": "1.23456", "-R$ 5,00": "-5", "1.2,3,4": None, ".": None}
+    rows = spark.createDataFrame(list(texts.items()), "typed string, want string").withColumn("got", money("typed"))
+    assert rows.where("NOT got <=> CAST(want AS DECIMAL(18,6))").count() == 0 and "translate(" not in plan_of(rows)
+
+
+def test_figures_of_exports_read_a_log_without_free_texts(spark, small_dir):
+    out = new_folder(spark, "figures")
+    assert same(jobs.source_kpis(spark, small_dir, out), reports.kpi_summary(spark, small_dir))
+    log = spark.read.parquet(f"{out}/figure_log/sale_rows")
+    assert log.count() == read_sale_rows(spark, small_dir).count() and not {"note", "customer", "product", "sold_on"} & set(log.columns)
+
+
+def test_repeated_exports_are_looked_at_once(spark, small_dir, monkeypatch):
+    root, out, looked = new_folder(spark, "exports"), new_folder(spark, "stream"), []
+    summary = jobs.kpis.sized_kpi_summary
+    monkeypatch.setattr(jobs.kpis, "sized_kpi_summary", lambda store: looked.append(store) or summary(store))
+    for name in ("sale_rows", "purchase_rows", "stock_rows"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    found = jobs.source_kpis(spark, root, out)
+    read_sale_rows(spark, small_dir).limit(9).write.mode("append").parquet(f"{root}/sale_rows.parquet")
+    for _ in range(2):
+        assert jobs.source_kpis(spark, root, out).inputFiles() == found.inputFiles()
+    assert len(looked) == 2
+
+
 def test_uploaded_cells_are_sorted_once(spark, small_dir):
     plan = plan_of(uploaded_cells("unused").newest(read_sheet_cells(spark, small_dir)))
     assert len(re.findall(r"\bSort \[", plan)) == 1
